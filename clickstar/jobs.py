@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators import dimensions, marts, staging
+import datetime as _dt
+
+from clickstar.operators import deliveries, dimensions, marts, quality, staging
+from clickstar.plans import build, incremental
 from clickstar.sources import events as sources
+from clickstar.sources.tables import TableStore, shared_root
 
 EXPORT_TABLE = "web_events"
 NEXT_DELIVERY_TABLE = "late_events"
@@ -111,3 +115,104 @@ def run_sessions_average_duration(spark: SparkSession, root: str) -> DataFrame:
 
 def run_session_metrics_event_level(spark: SparkSession, root: str) -> DataFrame:
     return marts.session_metrics_event_level(keyed_export(spark, root))
+
+
+# -- stored builds and loads -----------------------------------------------
+FRESHNESS_AS_OF = _dt.datetime(2024, 5, 1, 8, 0, tzinfo=_dt.timezone.utc)
+
+
+def new_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, shared_root(spark))
+
+
+def late_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return sources.read_events(spark, table_path(root, NEXT_DELIVERY_TABLE))
+
+
+def lazy_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    raw = export(spark, root)
+    keyed = staging.attach_session_keys(raw)
+    tables = build.build_dimensions_and_marts(raw, keyed)
+    tables["session_metrics"] = marts.session_metrics(keyed)
+    return tables
+
+
+def run_full_build(spark: SparkSession, root: str) -> DataFrame:
+    return build.full_build(export(spark, root), new_store(spark))
+
+
+def run_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    build.full_build(export(spark, root), store)
+    return build.daily_refresh(both_deliveries(spark, root), store)
+
+
+def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    build.full_build(export(spark, root), store)
+    return store.read("quality_report")
+
+
+def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(lazy_tables(spark, root))
+
+
+def run_check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(lazy_tables(spark, root))
+
+
+def run_check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_relationships(lazy_tables(spark, root))
+
+
+def run_check_expression(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_expression(lazy_tables(spark, root))
+
+
+def run_check_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.freshness(run_session_metrics(spark, root), FRESHNESS_AS_OF)
+
+
+def run_high_water_mark_filter(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    target = incremental.load_sessions(export(spark, root), store)
+    return incremental.high_water_mark_filter(both_deliveries(spark, root), target)
+
+
+def run_session_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    existing = incremental.load_sessions(export(spark, root), store)
+    batch = marts.session_metrics(staging.attach_session_keys(late_delivery(spark, root)))
+    store.write(incremental.upsert(existing, batch), "session_metrics_merged")
+    return store.read("session_metrics_merged")
+
+
+def run_session_metrics_incremental(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    incremental.load_sessions(export(spark, root), store)
+    return incremental.load_sessions(both_deliveries(spark, root), store)
+
+
+def run_restart_session_load(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.restart_session_load(export(spark, root), new_store(spark))
+
+
+def run_session_refresh_exact(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    web = export(spark, root)
+    incremental.refresh_sessions(None, web, EXPORT_TABLE, store)
+    return incremental.refresh_sessions(web, late_delivery(spark, root), NEXT_DELIVERY_TABLE, store)
+
+
+def run_partitioned_session_table(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.write_partitioned_sessions(run_session_metrics(spark, root), new_store(spark))
+
+
+def run_deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    store.write(deliveries.deduplicate_events(export(spark, root), late_delivery(spark, root)), "events_deduplicated")
+    return sources.flat_event_rows(store.read("events_deduplicated"))
+
+
+def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.late_arrivals(export(spark, root), late_delivery(spark, root))
