@@ -12,8 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as _dt
 
-from clickstar.operators import deliveries, dimensions, marts, quality, staging
+from clickstar.operators import (
+    approx,
+    audience,
+    deliveries,
+    dimensions,
+    marts,
+    propensity,
+    quality,
+    reports,
+    staging,
+    traffic,
+)
+from clickstar.operators import sessions as sessions_ops
 from clickstar.plans import build, incremental
+from clickstar.sources import event_lines
 from clickstar.sources import events as sources
 from clickstar.sources.tables import TableStore, shared_root
 
@@ -216,3 +229,146 @@ def run_deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
 
 def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.late_arrivals(export(spark, root), late_delivery(spark, root))
+
+
+# -- feed ingestion ----------------------------------------------------------
+def feed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, FEED_TABLE))
+
+
+def run_ingest_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    good, bad = event_lines.parse_event_lines(feed(spark, root))
+    store.write(bad, "event_lines_quarantine")
+    store.write(good, "events_intraday")
+    return event_lines.flat_good_lines(store.read("events_intraday"))
+
+
+# -- analyses ----------------------------------------------------------------
+def run_total_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.total_sessions(run_session_metrics(spark, root))
+
+
+def run_traffic_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_attribution(export(spark, root))
+
+
+def run_metrics_by_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.metrics_by_traffic(keyed_export(spark, root))
+
+
+def run_duration_by_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.duration_by_traffic(keyed_export(spark, root))
+
+
+def _star(spark: SparkSession, root: str):
+    raw = export(spark, root)
+    sessions = marts.session_metrics(staging.attach_session_keys(raw))
+    return sessions, dimensions.dim_date(raw), dimensions.dim_device_category(raw)
+
+
+def run_star_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.star_rollup(*_star(spark, root))
+
+
+def run_sessions_by_month_device(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sessions_by_month_device(*_star(spark, root))
+
+
+def run_revenue_by_week_country(spark: SparkSession, root: str) -> DataFrame:
+    sessions, dim_date, _ = _star(spark, root)
+    return reports.revenue_by_week_country(sessions, dim_date)
+
+
+def run_client_session_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_ops.client_session_metrics(keyed_export(spark, root))
+
+
+def run_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_ops.bounce_rate(keyed_export(spark, root))
+
+
+def run_conversion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_ops.conversion_rate(keyed_export(spark, root))
+
+
+def run_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_ops.purchase_funnel(keyed_export(spark, root))
+
+
+def run_landing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_ops.landing_pages(keyed_export(spark, root))
+
+
+def run_sessionize_by_inactivity(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_ops.sessionize_by_inactivity(export(spark, root))
+
+
+def run_session_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    keyed = keyed_export(spark, root)
+    return sessions_ops.session_id_collisions(keyed, marts.session_metrics(keyed))
+
+
+def run_page_views_per_session(spark: SparkSession, root: str) -> DataFrame:
+    return reports.page_views_per_session(keyed_export(spark, root))
+
+
+def run_search_session_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.search_session_share(keyed_export(spark, root))
+
+
+def run_new_user_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.new_user_share(export(spark, root))
+
+
+def run_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_pages(export(spark, root))
+
+
+def run_duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_transactions(export(spark, root))
+
+
+def run_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return reports.search_terms(keyed_export(spark, root))
+
+
+def run_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    return audience.identity_stitching(export(spark, root))
+
+
+def run_stitched_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    raw = export(spark, root)
+    return audience.stitched_daily_users(raw, audience.identity_stitching(raw))
+
+
+def run_client_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audience.client_summary(keyed_export(spark, root))
+
+
+def run_weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return audience.weekly_retention(export(spark, root))
+
+
+def run_rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return audience.rolling_active_users(export(spark, root))
+
+
+def run_automated_clients(spark: SparkSession, root: str) -> DataFrame:
+    return audience.automated_clients(export(spark, root))
+
+
+def run_approx_total_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_total_users(export(spark, root))
+
+
+def run_approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_duration_quantiles(run_session_metrics(spark, root))
+
+
+def run_approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_pages(export(spark, root))
+
+
+def run_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return propensity.purchase_propensity(export(spark, root))
