@@ -29,6 +29,11 @@ from clickstar.plans import build, incremental
 from clickstar.sources import event_lines
 from clickstar.sources import events as sources
 from clickstar.sources.tables import TableStore, shared_root
+from clickstar.streaming import common as stream_common
+from clickstar.streaming import event_lines as stream_event_lines
+from clickstar.streaming import hourly_clients as stream_hourly
+from clickstar.streaming import page_views as stream_page_views
+from clickstar.streaming import sessions as stream_sessions
 
 EXPORT_TABLE = "web_events"
 NEXT_DELIVERY_TABLE = "late_events"
@@ -372,3 +377,36 @@ def run_approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def run_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     return propensity.purchase_propensity(export(spark, root))
+
+
+# -- streams -----------------------------------------------------------------
+def _checkpoint(store: TableStore, name: str) -> str:
+    return f"{store.root}/_checkpoints/{name}"
+
+
+def run_stream_page_views(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    source = stream_common.stream_events(spark, root, f"{EXPORT_TABLE}.parquet")
+    return stream_page_views.maintain_page_views(spark, source, store, _checkpoint(store, "page_views"))
+
+
+def run_stream_session_metrics(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    source = stream_common.stream_events(spark, root, f"{{{EXPORT_TABLE},{NEXT_DELIVERY_TABLE}}}.parquet")
+    return stream_sessions.maintain_sessions(spark, source, store, _checkpoint(store, "sessions"))
+
+
+def run_stream_ingest_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    lines = stream_event_lines.stream_lines(spark, root, f"{FEED_TABLE}.parquet")
+    good, _ = stream_event_lines.ingest(
+        spark, lines, store.table_path("events_intraday"), store.table_path("event_lines_quarantine"),
+        _checkpoint(store, "event_lines"),
+    )
+    return good
+
+
+def run_stream_hourly_active_clients(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    source = stream_common.stream_events(spark, root, f"{EXPORT_TABLE}.parquet")
+    return stream_hourly.maintain_hourly_clients(spark, source, store, _checkpoint(store, "hourly_clients"))

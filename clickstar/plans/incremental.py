@@ -138,7 +138,7 @@ def sessions_for_ids(all_raw: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def refresh_sessions(history: DataFrame | None, batch: DataFrame, delivery: str, store: TableStore,
-                     target: str = TARGET) -> DataFrame:
+                     target: str = TARGET, extra_metadata: dict | None = None) -> DataFrame:
     """Exact incremental refresh: afterwards the target equals session_metrics
     over all delivered events. ``history`` is every event delivered before
     ``batch``; ``delivery`` names the batch, and a delivery already applied is
@@ -146,17 +146,16 @@ def refresh_sessions(history: DataFrame | None, batch: DataFrame, delivery: str,
     applied = store.metadata(target).get("deliveries", []) if store.exists(target) else []
     if delivery in applied:
         return store.read(target)
+    meta = {"deliveries": applied + [delivery], **(extra_metadata or {})}
     if history is None or not store.exists(target):
         all_raw = batch if history is None else history.unionByName(batch)
-        store.write(marts.session_metrics(staging.attach_session_keys(all_raw)), target,
-                    metadata={"deliveries": applied + [delivery]})
+        store.write(marts.session_metrics(staging.attach_session_keys(all_raw)), target, metadata=meta)
         return store.read(target)
     all_raw = history.unionByName(batch)
     ids = affected_session_ids(history, batch)
     recomputed = sessions_for_ids(all_raw, ids)
     kept = store.read(target).join(ids, "ga_session_id", "left_anti")
-    store.write(kept.unionByName(recomputed).select(*SESSION_COLUMNS), target,
-                metadata={"deliveries": applied + [delivery]})
+    store.write(kept.unionByName(recomputed).select(*SESSION_COLUMNS), target, metadata=meta)
     return store.read(target)
 
 
