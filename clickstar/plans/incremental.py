@@ -161,7 +161,8 @@ def refresh_sessions(history: DataFrame | None, batch: DataFrame, delivery: str,
 
 def write_partitioned_sessions(sessions: DataFrame, store: TableStore, name: str = "session_metrics_by_date") -> DataFrame:
     """Store sessions with one folder per date, rows inside ordered by device and
-    location, so date filters read only matching folders. Each write is a new
-    complete version, so dates that lost every row leave no folder behind."""
-    store.write(sessions.select(*SESSION_COLUMNS), name, partition_by=["date"], sort_within=list(SLICE))
-    return store.read(name)
+    location, so date filters read only matching folders. A later write
+    rewrites only the dates that gained, lost or changed a row, and a date left
+    without rows is no longer part of the table."""
+    store.write_partitions(sessions.select(*SESSION_COLUMNS), name, "date", sort_within=list(SLICE))
+    return store.read(name).select(*SESSION_COLUMNS)

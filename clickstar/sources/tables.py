@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v"
 
@@ -113,7 +114,81 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        return self.spark.read.parquet(path)
+        layout = self.metadata(name).get("partitions")
+        if layout is None:
+            return self.spark.read.parquet(path)
+        return self._read_partitions(layout["column"], layout["folders"])
+
+    def _read_partitions(self, column: str, folders: dict[str, str]) -> DataFrame:
+        """Union of one scan per version folder over the partitions it holds;
+        each scan keeps partition pruning on ``column``."""
+        by_version: dict[str, list[str]] = {}
+        for value, version in sorted(folders.items()):
+            by_version.setdefault(version, []).append(f"{version}/{column}={value}")
+        frames = [
+            self.spark.read.option("basePath", version).parquet(*paths) for version, paths in by_version.items()
+        ]
+        if not frames:
+            raise FileNotFoundError("partitioned table has no partitions")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def write_partitions(
+        self,
+        df: DataFrame,
+        name: str,
+        column: str,
+        sort_within: Sequence[str] = (),
+        metadata: dict | None = None,
+    ) -> list[str]:
+        """Store ``df`` partitioned by ``column``, writing only the partitions
+        whose rows changed since the current version. Unchanged partitions stay
+        where they are; partitions that lost every row are left out of the new
+        version. A partition's rows are compared by count and two independent
+        hash sums, computed in one aggregation per side. Returns the values that
+        were rewritten. Partition values (days, say) are few, so the lists of
+        values come to the driver."""
+        cols = [c for c in df.columns if c != column]
+        fingerprint = [
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))).alias("_h1"),
+            F.sum(F.hash(*cols).cast("long")).alias("_h2"),
+        ]
+        new_fp = df.groupBy(F.col(column).cast("string").alias("_v")).agg(*fingerprint)
+        old_layout = self.metadata(name).get("partitions") if self.exists(name) else None
+        if old_layout is None:
+            changed = [r["_v"] for r in new_fp.select("_v").collect()]
+            keep: dict[str, str] = {}
+            present = set(changed)
+        else:
+            old_fp = self.read(name).groupBy(F.col(column).cast("string").alias("_v")).agg(*fingerprint)
+            joined = new_fp.join(old_fp.select("_v", *[F.col(c).alias(f"o{c}") for c in ("_n", "_h1", "_h2")]),
+                                 "_v", "full_outer")
+            rows = joined.select(
+                "_v",
+                F.col("_n").isNotNull().alias("_present"),
+                ((F.col("_n").eqNullSafe(F.col("o_n")) & F.col("_h1").eqNullSafe(F.col("o_h1"))
+                  & F.col("_h2").eqNullSafe(F.col("o_h2")))).alias("_same"),
+            ).collect()
+            present = {r["_v"] for r in rows if r["_present"]}
+            changed = [r["_v"] for r in rows if r["_present"] and not r["_same"]]
+            keep = {v: f for v, f in old_layout["folders"].items() if v in present and v not in changed}
+        seq = 1 + max((int(v[1:].split("-")[0]) for v in self._list_dirs(self.table_path(name))
+                       if v.startswith(_VERSION_PREFIX)), default=0)
+        path = f"{self.table_path(name)}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
+        folders = dict(keep)
+        if changed:
+            part = df.where(F.col(column).cast("string").isin(changed)).repartition(column)
+            part.sortWithinPartitions(column, *sort_within).write.mode("errorifexists").partitionBy(column).parquet(path)
+            folders.update({v: path for v in changed})
+        else:
+            self._fs.mkdirs(self._Path(path))
+        meta = dict(metadata or {})
+        meta["partitions"] = {"column": column, "folders": folders}
+        self._write_text(f"{path}/_COMMITTED", json.dumps(meta))
+        return sorted(changed)
 
     def write(
         self,

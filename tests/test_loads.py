@@ -145,3 +145,22 @@ def test_failed_write_leaves_previous_version(spark, sf0001):
         pass
     assert store.read("t").count() == 3
     assert store.read("t").columns == ["id"]
+
+
+def test_partitioned_rewrite_touches_only_changed_dates(spark, sf0001):
+    sessions = jobs.run_session_metrics(spark, sf0001).cache()
+    store = _store(spark)
+    incremental.write_partitioned_sessions(sessions, store)
+    days = [r[0] for r in sessions.select("date").distinct().orderBy("date").collect()]
+    changed_day, emptied_day = days[1], days[2]
+    changed = sessions.where(F.col("date") != F.lit(emptied_day)).withColumn(
+        "total_events", F.when(F.col("date") == F.lit(changed_day), F.col("total_events") + 1)
+        .otherwise(F.col("total_events"))
+    )
+    rewritten = store.write_partitions(changed, "session_metrics_by_date", "date")
+    assert rewritten == [str(changed_day)]
+    stored = store.read("session_metrics_by_date")
+    _same(stored.select(*changed.columns), changed)
+    assert stored.where(F.col("date") == F.lit(emptied_day)).count() == 0
+    assert store.write_partitions(changed, "session_metrics_by_date", "date") == []
+    _same(store.read("session_metrics_by_date").select(*changed.columns), changed)
