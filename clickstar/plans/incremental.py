@@ -112,16 +112,25 @@ def _pairs(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("user_pseudo_id").isNotNull()).select("event_timestamp", "user_pseudo_id").distinct()
 
 
+def rows_sharing_pairs(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose (instant, client) also occurs in ``batch``. The
+    batch's time range is applied first as literal bounds, so scans of a long
+    history skip row groups outside it before the semi-join."""
+    low, high = batch.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
+    if low is None:
+        return rows.where(F.lit(False))
+    pruned = rows.where(F.col("event_timestamp").between(F.lit(low), F.lit(high)))
+    return pruned.join(_pairs(batch), ["event_timestamp", "user_pseudo_id"], "left_semi")
+
+
 def affected_session_ids(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Every session id whose rows a delivery can change. Keys attach per
     (instant, client), so only rows sharing an (instant, client) with a new row
     can change id: the ids those rows had before and the ids they (and the new
     rows) have after. Any other id keeps exactly its rows."""
-    pairs = _pairs(batch)
-    before = staging.attach_session_keys(history.join(pairs, ["event_timestamp", "user_pseudo_id"], "left_semi"))
-    after = staging.attach_session_keys(
-        history.unionByName(batch).join(pairs, ["event_timestamp", "user_pseudo_id"], "left_semi")
-    )
+    shared = rows_sharing_pairs(history, batch)
+    before = staging.attach_session_keys(shared)
+    after = staging.attach_session_keys(shared.unionByName(rows_sharing_pairs(batch, batch)))
     ids = before.select("ga_session_id").unionByName(after.select("ga_session_id"))
     return ids.where(F.col("ga_session_id").isNotNull()).distinct()
 

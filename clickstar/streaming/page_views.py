@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.operators import marts, staging
+from clickstar.plans import incremental
 from clickstar.schema import RAW_EVENT_SCHEMA, SLICE
 from clickstar.sources.tables import TableStore
 from clickstar.streaming import history
@@ -49,8 +50,7 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     batch = batch.select(*RAW_EVENT_SCHEMA.fieldNames())
     part = history.write_part(store, HISTORY, batch, batch_id)
     batch = store.spark.read.schema(RAW_EVENT_SCHEMA).parquet(part)
-    pairs = batch.where(F.col("user_pseudo_id").isNotNull()).select("event_timestamp", "user_pseudo_id").distinct()
-    before_rows = None if past is None else past.join(pairs, ["event_timestamp", "user_pseudo_id"], "left_semi")
+    before_rows = None if past is None else incremental.rows_sharing_pairs(past, batch)
     after_rows = batch if before_rows is None else before_rows.unionByName(batch)
     after = _contribution(after_rows)
     before = _contribution(before_rows)
