@@ -1,0 +1,73 @@
+"""Reference SQL (DuckDB dialect) for the session loads, from their
+definitions over ``web_events`` and ``late_events``."""
+
+from clickstar.operators import reference_sql as R
+
+_BOTH = "(SELECT * FROM web_events UNION ALL SELECT * FROM late_events)"
+_SESSION_FILTER = "WHERE ga_session_id IS NOT NULL AND params_key IN ('campaign', 'source', 'medium')"
+
+
+def sessions_over(source: str, extra_filter: str = "") -> str:
+    """The session table over ``source`` (a table or a parenthesised query)."""
+    sql = R.SESSION_METRICS_SQL.replace("FROM web_events", f"FROM {source}")
+    if extra_filter:
+        sql = sql.replace(_SESSION_FILTER, f"{_SESSION_FILTER} AND {extra_filter}")
+    return sql
+
+
+def flat_over(source: str) -> str:
+    return R.FLAT_EVENTS_SQL.replace("FROM web_events", f"FROM {source}")
+
+
+_MARK = "(SELECT MAX(session_end) FROM first_run)"
+
+SESSION_REFRESH_EXACT_SQL = sessions_over(_BOTH)
+
+SESSION_METRICS_INCREMENTAL_SQL = f"""
+WITH first_run AS ({sessions_over('web_events')}),
+batch AS ({sessions_over(_BOTH, f"event_ts > {_MARK}")})
+SELECT * FROM first_run WHERE ga_session_id NOT IN (SELECT ga_session_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+SESSION_UPSERT_SQL = f"""
+WITH existing AS ({sessions_over('web_events')}),
+batch AS ({sessions_over('late_events')})
+SELECT * FROM existing WHERE ga_session_id NOT IN (SELECT ga_session_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+HIGH_WATER_MARK_FILTER_SQL = f"""
+WITH first_run AS ({sessions_over('web_events')}),
+flat AS ({flat_over(_BOTH)})
+SELECT ga_session_id, ga_session_number, device_category, geo_country, geo_region, geo_city, user_pseudo_id,
+       event_name, event_value_in_usd, event_ts, params_key
+FROM flat
+{_SESSION_FILTER} AND event_ts > {_MARK}
+"""
+
+PARTITIONED_SESSION_TABLE_SQL = R.SESSION_METRICS_SQL
+
+_NINE = [
+    ("dim_date", R.DIM_DATE_SQL),
+    ("dim_device_category", R.DIM_DEVICE_CATEGORY_SQL),
+    ("dim_location", R.DIM_LOCATION_SQL),
+    ("session_metrics", None),
+    ("total_users", R.TOTAL_USERS_SQL),
+    ("total_new_users", R.TOTAL_NEW_USERS_SQL),
+    ("total_page_views", R.TOTAL_PAGE_VIEWS_SQL),
+    ("total_sessions_with_search", R.TOTAL_SESSIONS_WITH_SEARCH_SQL),
+    ("sessions_average_duration", R.SESSIONS_AVERAGE_DURATION_SQL),
+]
+
+FULL_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM ({sql or R.SESSION_METRICS_SQL})) AS row_count"
+    for name, sql in _NINE
+)
+
+DAILY_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM ("
+    f"{SESSION_METRICS_INCREMENTAL_SQL if sql is None else sql.replace('FROM web_events', f'FROM {_BOTH}')}"
+    f")) AS row_count"
+    for name, sql in _NINE
+)
