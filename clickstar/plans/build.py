@@ -89,9 +89,9 @@ def full_build(raw: DataFrame, store: TableStore) -> DataFrame:
     checks run over them. Returns the stored row counts."""
     publish_view(staging.flatten_events(raw), "flat_events")
     keyed = store_keyed_events(raw, store)
-    for name, df in build_dimensions_and_marts(raw, keyed).items():
-        store.write(df, name)
-    store.write(marts.session_metrics(keyed), "session_metrics")
+    tables = build_dimensions_and_marts(raw, keyed)
+    tables["session_metrics"] = marts.session_metrics(keyed)
+    store.write_many(tables)
     run_quality(store)
     return row_counts(store)
 
@@ -104,8 +104,7 @@ def daily_refresh(all_raw: DataFrame, store: TableStore, as_of: dt.datetime | No
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     publish_view(staging.flatten_events(all_raw), "flat_events")
     keyed = store_keyed_events(all_raw, store)
-    for name, df in build_dimensions_and_marts(all_raw, keyed).items():
-        store.write(df, name)
+    store.write_many(build_dimensions_and_marts(all_raw, keyed))
     incremental.load_sessions(all_raw, store)
     run_quality(store)
     store.write(quality.freshness(store.read("session_metrics"), as_of), "freshness")

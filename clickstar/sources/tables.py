@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +136,20 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> None:
+        """Store several independent tables, submitting their jobs from a few
+        threads so the scheduler can overlap their stages; each table still
+        becomes current only once its own write completes. The first failure
+        is raised after the other writes finish."""
+        if parallelism <= 1 or len(tables) <= 1:
+            for name, df in tables.items():
+                self.write(df, name)
+            return
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = [pool.submit(self.write, df, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
     def write_partitions(
         self,
         df: DataFrame,
