@@ -48,18 +48,23 @@ def session_key_pivot(raw: DataFrame) -> DataFrame:
     )
 
 
-def attach_session_keys(raw: DataFrame) -> DataFrame:
+def attach_session_keys(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Every event with ga_session_id and ga_session_number from the pivot rows
     of equal event_timestamp and equal non-null user_pseudo_id (any exported
     day). No match leaves one row with null keys; k matches give k rows.
 
+    The pivot is read from ``raw``; the keys are attached to ``events`` (by
+    default ``raw`` itself), which may be any projection of the export that
+    keeps event_timestamp and user_pseudo_id, so a caller can narrow or flatten
+    the rows before they reach the join.
+
     The pivot is narrow (five columns), so it is shuffled once by (instant,
     client), aggregated in place and joined without a second exchange on its
     side. Client-less rows can never match; they bypass the join so that they do
     not all land in the one partition that null keys hash to."""
-    keyed_rows = raw.where(F.col("user_pseudo_id").isNotNull())
+    events = raw if events is None else events
     pivot = (
-        keyed_rows.where(has_any_key("event_params", SESSION_KEYS))
+        raw.where(F.col("user_pseudo_id").isNotNull() & has_any_key("event_params", SESSION_KEYS))
         .select(
             "event_date",
             "event_timestamp",
@@ -72,13 +77,14 @@ def attach_session_keys(raw: DataFrame) -> DataFrame:
         .agg(F.max("row_id").alias("ga_session_id"), F.max("row_number").alias("ga_session_number"))
         .drop("event_date")
     )
+    keyed_rows = events.where(F.col("user_pseudo_id").isNotNull())
     matched = keyed_rows.join(pivot, ["event_timestamp", "user_pseudo_id"], "left")
-    unmatched = raw.where(F.col("user_pseudo_id").isNull()).select(
+    unmatched = events.where(F.col("user_pseudo_id").isNull()).select(
         "*",
         F.lit(None).cast("long").alias("ga_session_id"),
         F.lit(None).cast("long").alias("ga_session_number"),
     )
-    cols = raw.columns + ["ga_session_id", "ga_session_number"]
+    cols = events.columns + ["ga_session_id", "ga_session_number"]
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
@@ -148,14 +154,15 @@ FLAT_COLUMNS = [
 
 def flatten_events(raw: DataFrame) -> DataFrame:
     """The flat event view: session keys attached, one row per parameter entry,
-    times typed and context lifted (49 columns)."""
-    keyed = attach_session_keys(raw)
-    exploded = explode_params(keyed)
-    return exploded.select(
+    times typed and context lifted (49 columns).
+
+    Context leaves and typed times are lifted before the join and the explode,
+    so the shuffle and the per-entry copies carry flat scalar columns rather
+    than whole nested structs."""
+    lifted = raw.select(
         parse_event_date(F.col("event_date")).alias("event_date"),
         micros_to_ts(F.col("event_timestamp")).alias("event_ts"),
-        "ga_session_id",
-        "ga_session_number",
+        "event_timestamp",
         "event_bundle_sequence_id",
         "user_pseudo_id",
         "user_id",
@@ -164,9 +171,9 @@ def flatten_events(raw: DataFrame) -> DataFrame:
         "event_previous_timestamp",
         "event_value_in_usd",
         "event_server_timestamp_offset",
-        "params_key",
-        "event_param_value",
+        "event_params",
         *context_columns(),
         "stream_id",
         "platform",
     )
+    return explode_params(attach_session_keys(raw, lifted)).select(*FLAT_COLUMNS)
