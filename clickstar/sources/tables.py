@@ -195,7 +195,9 @@ class TableStore:
         path = f"{self.table_path(name)}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
         folders = dict(keep)
         if changed:
-            part = df.where(F.col(column).cast("string").isin(changed)).repartition(column)
+            # Rebalance rather than repartition: adaptive execution splits a day
+            # that holds a large share of rows over several writers.
+            part = df.where(F.col(column).cast("string").isin(changed)).hint("rebalance", column)
             part.sortWithinPartitions(column, *sort_within).write.mode("errorifexists").partitionBy(column).parquet(path)
             folders.update({v: path for v in changed})
         else:
@@ -222,8 +224,10 @@ class TableStore:
         out = df
         if partition_by:
             # One shuffle by the partition columns so each date folder is written
-            # by few tasks, then a local sort for clustered reads.
-            out = out.repartition(*partition_by)
+            # by few tasks, then a local sort for clustered reads. A rebalance
+            # lets adaptive execution split a value holding a large share of the
+            # rows over several tasks (several files in its folder).
+            out = out.hint("rebalance", *partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("errorifexists")
