@@ -17,6 +17,7 @@ from clickstar.operators import (
     audience,
     deliveries,
     dimensions,
+    engagement,
     marts,
     propensity,
     quality,
@@ -314,6 +315,22 @@ def run_session_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     return sessions_ops.session_id_collisions(keyed, marts.session_metrics(keyed))
 
 
+def run_session_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.session_engagement(keyed_export(spark, root))
+
+
+def run_channel_grouping(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.channel_grouping(keyed_export(spark, root))
+
+
+def run_scroll_depth(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.scroll_depth(keyed_export(spark, root))
+
+
+def run_session_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.session_gap_histogram(export(spark, root))
+
+
 def run_page_views_per_session(spark: SparkSession, root: str) -> DataFrame:
     return reports.page_views_per_session(keyed_export(spark, root))
 

@@ -200,6 +200,34 @@ INACTIVITY_MICROS = 30 * 60 * 1_000_000
 _BUCKET_MICROS = 3_600 * 1_000_000
 
 
+def previous_instants(rows: DataFrame) -> DataFrame:
+    """One row per (client, distinct instant) of rows with a client: the events
+    at that instant (``_events``), its hour bucket (``_bucket``) and the client's
+    previous instant (``_prev``, null for the first).
+
+    A client can hold a large share of all events, so no step orders a whole
+    client in one task: instants are reduced per (client, instant) with a
+    partial aggregate, each instant's predecessor is found inside its (client,
+    hour) bucket, and a bucket's first instant takes the previous bucket's last
+    one from a per-bucket summary (one row per client and hour)."""
+    instants = (
+        rows.where(F.col("user_pseudo_id").isNotNull())
+        .groupBy("user_pseudo_id", "event_timestamp")
+        .agg(F.count(F.lit(1)).alias("_events"))
+        .withColumn("_bucket", F.floor(F.col("event_timestamp") / _BUCKET_MICROS))
+    )
+    by_client = Window.partitionBy("user_pseudo_id").orderBy("_bucket")
+    buckets = instants.groupBy("user_pseudo_id", "_bucket").agg(
+        F.max("event_timestamp").alias("_bmax")
+    ).withColumn("_prev_bucket_max", F.lag("_bmax").over(by_client))
+    in_bucket = Window.partitionBy("user_pseudo_id", "_bucket").orderBy("event_timestamp")
+    return instants.join(
+        buckets.select("user_pseudo_id", "_bucket", "_prev_bucket_max"), ["user_pseudo_id", "_bucket"]
+    ).withColumn(
+        "_prev", F.coalesce(F.lag("event_timestamp").over(in_bucket), F.col("_prev_bucket_max"))
+    ).drop("_prev_bucket_max")
+
+
 def sessionize_by_inactivity(raw: DataFrame, gap_micros: int = INACTIVITY_MICROS) -> DataFrame:
     """Sessions per client from event times alone: a new session starts at the
     first event and after every gap longer than ``gap_micros``; events at one
@@ -219,18 +247,10 @@ def sessionize_by_inactivity(raw: DataFrame, gap_micros: int = INACTIVITY_MICROS
             F.filter("event_params", lambda p: p["key"] == SESSION_ID_KEY), lambda p: p["value"]["int_value"]
         ).alias("_ids"),
     )
-    instants = rows.groupBy("user_pseudo_id", "event_timestamp").agg(F.count(F.lit(1)).alias("_events"))
-    instants = instants.withColumn("_bucket", F.floor(F.col("event_timestamp") / _BUCKET_MICROS))
-
     by_client = Window.partitionBy("user_pseudo_id").orderBy("_bucket")
-    buckets = instants.groupBy("user_pseudo_id", "_bucket").agg(
-        F.min("event_timestamp").alias("_bmin"), F.max("event_timestamp").alias("_bmax")
-    ).withColumn("_prev_bucket_max", F.lag("_bmax").over(by_client))
-
     in_bucket = Window.partitionBy("user_pseudo_id", "_bucket").orderBy("event_timestamp")
     marked = (
-        instants.join(buckets.select("user_pseudo_id", "_bucket", "_prev_bucket_max"), ["user_pseudo_id", "_bucket"])
-        .withColumn("_prev", F.coalesce(F.lag("event_timestamp").over(in_bucket), F.col("_prev_bucket_max")))
+        previous_instants(rows)
         .withColumn("_new", (F.col("_prev").isNull() | ((F.col("event_timestamp") - F.col("_prev")) > gap_micros)))
         .withColumn("_new_in_bucket", F.sum(F.col("_new").cast("long")).over(in_bucket))
     )
