@@ -35,7 +35,20 @@ def read_events(
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(location).select(*RAW_COLUMNS)
-    return restrict_dates(df, start_date, end_date)
+    return spread_small_scan(restrict_dates(df, start_date, end_date))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """A scan with fewer splits than the session has cores (a single large row
+    group, a handful of files) is spread round-robin over that many partitions,
+    so the per-row work after it is not held to a few tasks. A scan of a large
+    export has far more splits than cores and is returned unchanged, without an
+    extra shuffle. Column pruning and filters still reach the scan below the
+    spread."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def restrict_dates(df: DataFrame, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
