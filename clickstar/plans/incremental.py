@@ -136,13 +136,21 @@ def affected_session_ids(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def sessions_for_ids(all_raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """session_metrics restricted to ``ids``, computed over all their rows. Rows
-    carrying those ids come from (instant, client) pairs whose pivot row holds
-    one, so only those pairs are joined and aggregated."""
-    pivot = staging.session_key_pivot(all_raw).where(F.col("user_pseudo_id").isNotNull())
-    pairs = pivot.join(ids, "ga_session_id", "left_semi").select("event_timestamp", "user_pseudo_id").distinct()
-    rows = all_raw.join(pairs, ["event_timestamp", "user_pseudo_id"], "left_semi")
-    keyed = staging.attach_session_keys(rows).join(ids, "ga_session_id", "left_semi")
+    """session_metrics restricted to ``ids``, computed over all their rows.
+
+    A keyed row takes its id from the pivot row of its (instant, client), so
+    the keyed rows carrying one of ``ids`` are exactly the events joined to the
+    pivot rows holding one of them: the pivot is narrowed to those rows first
+    and a single inner join brings in their events."""
+    pivot = (
+        staging.session_key_pivot(all_raw)
+        .where(F.col("user_pseudo_id").isNotNull())
+        .join(ids, "ga_session_id", "left_semi")
+        .drop("event_date")
+    )
+    keyed = all_raw.where(F.col("user_pseudo_id").isNotNull()).join(
+        pivot, ["event_timestamp", "user_pseudo_id"], "inner"
+    )
     return marts.session_metrics(keyed)
 
 
@@ -161,7 +169,10 @@ def refresh_sessions(history: DataFrame | None, batch: DataFrame, delivery: str,
         store.write(marts.session_metrics(staging.attach_session_keys(all_raw)), target, metadata=meta)
         return store.read(target)
     all_raw = history.unionByName(batch)
-    ids = affected_session_ids(history, batch)
+    # The affected ids are read twice (recompute and removal); storing them once
+    # cuts their lineage, which scans both deliveries several times.
+    store.write(affected_session_ids(history, batch), f"{target}_affected_ids")
+    ids = store.read(f"{target}_affected_ids")
     recomputed = sessions_for_ids(all_raw, ids)
     kept = store.read(target).join(ids, "ga_session_id", "left_anti")
     store.write(kept.unionByName(recomputed).select(*SESSION_COLUMNS), target, metadata=meta)
