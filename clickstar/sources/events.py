@@ -40,14 +40,15 @@ def read_events(
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """A scan with fewer splits than the session has cores (a single large row
-    group, a handful of files) is spread round-robin over that many partitions,
-    so the per-row work after it is not held to a few tasks. A scan of a large
-    export has far more splits than cores and is returned unchanged, without an
-    extra shuffle. Column pruning and filters still reach the scan below the
-    spread."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    group, a handful of files) is spread round-robin over as many partitions as
+    there are cores, at most the configured shuffle partitions, so the per-row
+    work after it is not held to a few tasks. A scan of a large export has far
+    more splits than cores and is returned unchanged, without an extra shuffle.
+    Column pruning and filters still reach the scan below the spread."""
+    spark = df.sparkSession
+    width = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() < width:
+        return df.repartition(width)
     return df
 
 
