@@ -327,6 +327,10 @@ def run_scroll_depth(spark: SparkSession, root: str) -> DataFrame:
     return engagement.scroll_depth(keyed_export(spark, root))
 
 
+def run_exit_pages(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.exit_pages(keyed_export(spark, root))
+
+
 def run_session_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
     return engagement.session_gap_histogram(export(spark, root))
 

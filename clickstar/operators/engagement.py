@@ -1,5 +1,6 @@
 """Engagement analyses: engaged time per session, default channel groups,
-scroll depth per page and the distribution of gaps between a client's events.
+scroll depth and exits per page, and the distribution of gaps between a
+client's events.
 
 Sessions are keyed by (client, session id), as in
 :mod:`clickstar.operators.sessions`, and every operator here reads
@@ -70,19 +71,6 @@ SOCIAL_SOURCE_PATTERN = r"social|facebook|instagram|twitter|linkedin|pinterest|r
 SOCIAL_MEDIUMS = ("social", "social-network", "social-media", "sm", "social network", "social media")
 EMAIL_PATTERN = r"email|e-mail|e_mail|e mail"
 DISPLAY_MEDIUMS = ("display", "banner", "expandable", "interstitial", "cpm")
-CHANNEL_ORDER = (
-    "Direct",
-    "Paid Search",
-    "Paid Social",
-    "Display",
-    "Paid Other",
-    "Organic Social",
-    "Organic Search",
-    "Email",
-    "Affiliates",
-    "Referral",
-    "Unassigned",
-)
 
 
 def channel_group(source: F.Column, medium: F.Column) -> F.Column:
@@ -179,6 +167,36 @@ def scroll_depth(keyed: DataFrame, percent: int = DEEP_SCROLL_PERCENT) -> DataFr
     return per_page.withColumn("deep_scroll_share", F.col("deep_scroll_sessions") / F.col("viewing_sessions"))
 
 
+def exit_pages(keyed: DataFrame) -> DataFrame:
+    """Per viewed page location: page views, sessions that ended on it (their
+    latest page view; at a tie a page with a location wins, then the largest
+    text) and the exit rate, exits per page view.
+
+    The exit page is one aggregation per (client, session), so no session's
+    views are ever ordered or collected; both counts are partial aggregations
+    by page."""
+    page = first_param("event_params", "page_location")["value"]["string_value"]
+    views = _session_rows(keyed).where(F.col("event_name") == PAGE_VIEW).select(
+        *CLIENT_SESSION, "event_timestamp", page.alias("page_location")
+    )
+    last = views.groupBy(*CLIENT_SESSION).agg(
+        F.max(F.struct("event_timestamp", F.col("page_location").isNotNull().alias("_known"), "page_location"))
+        .alias("_last")
+    ).select(F.col("_last.page_location").alias("page_location"))
+    exits = last.where(F.col("page_location").isNotNull()).groupBy("page_location").agg(
+        F.count(F.lit(1)).alias("exits")
+    )
+    counts = views.where(F.col("page_location").isNotNull()).groupBy("page_location").agg(
+        F.count(F.lit(1)).alias("page_views")
+    )
+    return counts.join(exits, "page_location", "left").select(
+        "page_location",
+        "page_views",
+        F.coalesce(F.col("exits"), F.lit(0)).cast("long").alias("exits"),
+        (F.coalesce(F.col("exits"), F.lit(0)) / F.col("page_views")).alias("exit_rate"),
+    )
+
+
 # Lower bounds, in seconds, of the inactivity-gap bins: one minute, five,
 # fifteen and thirty minutes, one, two and four hours, one day and one week.
 GAP_BIN_SECONDS = (0, 60, 300, 900, 1800, 3600, 7200, 14400, 86400, 604800)

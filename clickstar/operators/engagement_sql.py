@@ -80,6 +80,22 @@ SELECT page_location, SUM(views)::BIGINT AS page_views, COUNT(*) FILTER (WHERE v
 FROM per_visit GROUP BY 1 HAVING COUNT(*) FILTER (WHERE views > 0) > 0
 """).replace(")\n\n, ", "), ", 1)
 
+EXIT_PAGES_SQL = over_keyed(f"""
+, views AS (
+  SELECT user_pseudo_id, ga_session_id, event_timestamp,
+         {_first('page_location')}.value.string_value AS page_location
+  FROM keyed WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL AND event_name = 'page_view'
+),
+last AS (
+  SELECT (MAX({{'t': event_timestamp, 'k': page_location IS NOT NULL, 'p': page_location}})).p AS page_location
+  FROM views GROUP BY user_pseudo_id, ga_session_id
+),
+exits AS (SELECT page_location, COUNT(*) AS exits FROM last WHERE page_location IS NOT NULL GROUP BY 1),
+counts AS (SELECT page_location, COUNT(*) AS page_views FROM views WHERE page_location IS NOT NULL GROUP BY 1)
+SELECT page_location, page_views, COALESCE(exits, 0) AS exits, COALESCE(exits, 0) / page_views AS exit_rate
+FROM counts LEFT JOIN exits USING (page_location)
+""").replace(")\n\n, ", "), ", 1)
+
 SESSION_GAP_HISTOGRAM_SQL = """
 WITH instants AS (
   SELECT DISTINCT user_pseudo_id, event_timestamp FROM web_events WHERE user_pseudo_id IS NOT NULL

@@ -12,7 +12,7 @@ from clickstar.operators import engagement
 from clickstar.operators import engagement_sql as E
 from tests.conftest import assert_same_rows, duck_over
 
-NAMES = ["session_engagement", "channel_grouping", "scroll_depth", "session_gap_histogram"]
+NAMES = ["session_engagement", "channel_grouping", "scroll_depth", "exit_pages", "session_gap_histogram"]
 
 
 @pytest.mark.parametrize("name", NAMES)
