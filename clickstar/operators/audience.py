@@ -41,9 +41,11 @@ def identity_stitching(raw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     client id of each component, with the component's client and login counts.
 
     Labels propagate by minimum over the distinct (client, login) edges, two
-    hops per round (client to login to client), until no label changes; the
-    label table is checkpointed to the shared checkpoint folder every round, so
-    lineage stays short however long the chains are. Clients never seen with a login are their own person.
+    hops per round (client to login to client), and each client then takes its
+    label's own label (pointer jumping), until no label changes; the label
+    table is checkpointed to the shared checkpoint folder every round, so
+    lineage stays short however long the chains are. Clients never seen with a
+    login are their own person.
     """
     spark = raw.sparkSession
     clients = raw.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id").distinct()
@@ -61,11 +63,20 @@ def identity_stitching(raw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     for _ in range(max_rounds):
         login_label = edges.join(labels, "user_pseudo_id").groupBy("user_id").agg(F.min("label").alias("label"))
         proposed = edges.join(login_label, "user_id").groupBy("user_pseudo_id").agg(F.min("label").alias("_new"))
-        updated = labels.join(proposed, "user_pseudo_id", "left").select(
-            "user_pseudo_id", F.least("label", F.coalesce("_new", "label")).alias("label"),
-            (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint()
+        hooked = labels.join(proposed, "user_pseudo_id", "left").select(
+            "user_pseudo_id",
+            F.least("label", F.coalesce("_new", "label")).alias("label"),
+            F.col("label").alias("_old"),
+        ).checkpoint()
+        # Pointer jumping: a label is a client of the same component with a
+        # label of its own that is no larger, so taking it halves the distance
+        # to the component's smallest client; long chains settle in a
+        # logarithmic number of rounds.
+        parent = hooked.select(F.col("user_pseudo_id").alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = F.least("label", F.coalesce("_parent_label", "label"))
+        updated = hooked.join(parent, hooked["label"] == parent["_parent"], "left").select(
+            "user_pseudo_id", jumped.alias("label"), (jumped < F.col("_old")).alias("_changed")
+        ).checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -138,3 +138,16 @@ def test_purchase_score_ranks_buyers_higher(spark, sf001):
     again = jobs.run_purchase_propensity(spark, sf001).toPandas()
     assert scores.sort_values("user_pseudo_id").score.round(9).tolist() == \
         again.sort_values("user_pseudo_id").score.round(9).tolist()
+
+
+def test_long_chain_settles_in_logarithmic_rounds(spark):
+    # Made-up chain of 65 clients through 64 logins, smallest client at one end:
+    # two hops a round alone would need 32 rounds; pointer jumping needs far fewer.
+    rows = []
+    for i in range(64):
+        rows.append((f"c{i:03d}", f"l{i:03d}"))
+        rows.append((f"c{i + 1:03d}", f"l{i:03d}"))
+    df = spark.createDataFrame(rows, "user_pseudo_id string, user_id string")
+    out = audience.identity_stitching(df, max_rounds=8).collect()
+    assert {r["person_key"] for r in out} == {"c000"}
+    assert {(r["clients"], r["logins"]) for r in out} == {(65, 64)}
