@@ -67,7 +67,7 @@ def identity_stitching(raw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             "user_pseudo_id",
             F.least("label", F.coalesce("_new", "label")).alias("label"),
             F.col("label").alias("_old"),
-        ).checkpoint()
+        )
         # Pointer jumping: a label is a client of the same component with a
         # label of its own that is no larger, so taking it halves the distance
         # to the component's smallest client; long chains settle in a
