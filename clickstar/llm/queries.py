@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact, mixing, packing
+from clickstar.llm import exact, languages, licenses, mixing, packing, quality_model, quality_rules
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -26,3 +26,34 @@ def run_packing(spark: SparkSession, root: str) -> DataFrame:
 def run_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document, the copy that stays of all equal texts."""
     return exact.exact_duplicates(documents(spark, root))
+
+
+def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition, symbols and divergence from normal text for each document."""
+    return quality_rules.quality_verdicts(documents(spark, root))
+
+
+def _remainder(divisor: int):
+    """Assigns documents to folds by id, the same way in every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def run_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of each document; a quarter of them teaches nothing."""
+    docs = documents(spark, root)
+    model = languages.fit_languages(docs.where(_remainder(4) != 2))
+    predicted = languages.predict_languages(docs, model)
+    return predicted.withColumn("held_out", F.coalesce(_remainder(4) == 2, F.lit(False)))
+
+
+def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in each document."""
+    return licenses.license_scan(documents(spark, root))
+
+
+def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for each document; labels of a third of them teach nothing."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    model = quality_model.fit_quality(docs, labels.where(_remainder(3) != 1))
+    return quality_model.quality_scores(docs, model).withColumn("held_out", F.coalesce(_remainder(3) == 1, F.lit(False)))
