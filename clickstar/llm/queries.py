@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact, languages, licenses, mixing, packing, quality_model, quality_rules
+from clickstar.llm import (
+    exact,
+    languages,
+    licenses,
+    lines,
+    mixing,
+    near,
+    packing,
+    quality_model,
+    quality_rules,
+    repeats,
+)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -57,3 +68,18 @@ def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     model = quality_model.fit_quality(docs, labels.where(_remainder(3) != 1))
     return quality_model.quality_scores(docs, model).withColumn("held_out", F.coalesce(_remainder(3) == 1, F.lit(False)))
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 75% of their five-word shingles."""
+    return near.near_duplicates(documents(spark, root))
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return repeats.without_repeats(documents(spark, root))
+
+
+def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without lines that repeat an earlier one."""
+    return lines.without_repeated_lines(documents(spark, root)).select("doc_id", "n_removed", "new_text")
