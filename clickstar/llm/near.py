@@ -11,13 +11,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.components import components
-from clickstar.llm.shingles import shingle_sets
+from clickstar.llm.shingles import list_array, shingle_sets
 from clickstar.llm.storage import stored
 from clickstar.llm.tokens import text_slices
 
@@ -28,22 +27,16 @@ SKETCH = 32
 SURELY_SHARED = 12
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
-    return pa.ListArray.from_arrays(ends, values)
-
-
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, same`` (equal for equal shingle sets) and ``sketch``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4_000_000):
+        for batch in text_slices(batches, "text", 500_000):
             sets = shingle_sets(batch["text"])
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(same, pa.binary()),
-                 _lists([s[:SKETCH] for s in sets])], ["doc_id", "n_shingles", "same", "sketch"])
+                 list_array([s[:SKETCH] for s in sets])], ["doc_id", "n_shingles", "same", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
         sketch, "doc_id long, n_shingles long, same binary, sketch array<long>")
@@ -53,8 +46,8 @@ def full_sets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and all its ``shingles``."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4_000_000):
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(shingle_sets(batch["text"]))], ["doc_id", "shingles"])
+        for batch in text_slices(batches, "text", 500_000):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], list_array(shingle_sets(batch["text"]))], ["doc_id", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(whole, "doc_id long, shingles array<long>")
 
@@ -66,14 +59,16 @@ def needed(n_shingles: Column) -> Column:
 
 
 def inverted_lists(texts: DataFrame) -> DataFrame:
-    """``value, doc_id, n``: sketch values in several documents, without each
-    document's most frequent ones. Documents that share ``needed`` values still
+    """``value, doc_id, n, common``: sketch values in several documents, without
+    each document's most frequent ones; ``common`` tells how widespread all values
+    of the document are. Documents that share ``needed`` values still
     share one of the rest, and very common passages bring nobody together."""
     values = texts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("sketch").alias("value"))
     counts = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "sketch-counts")
     rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("times"), F.desc("value"))
-    ranked = values.join(counts, "value").withColumn("rank", F.row_number().over(rarest_last))
-    return stored(ranked.where(F.col("rank") >= needed(F.col("n"))).select("value", "doc_id", "n"), "inverted-lists")
+    ranked = values.join(counts, "value").withColumns({
+        "rank": F.row_number().over(rarest_last), "common": F.sum("times").over(Window.partitionBy("doc_id"))})
+    return stored(ranked.where(F.col("rank") >= needed(F.col("n"))).select("value", "doc_id", "n", "common"), "inverted-lists")
 
 
 def _alike_in_size(n: str, m: str) -> Column:
@@ -97,16 +92,17 @@ def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
 
 def similar_links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect all similar texts. Every list's members are first
-    compared with its smallest one. That joins most groups, however large, with
-    one pair a member; only members still in different groups are compared with
+    compared with the one whose sketch is most widespread: in a group of edited
+    copies, that is the text the others were made from. One pair a member thus
+    joins most groups; only members still in different groups are compared with
     each other."""
     lists = inverted_lists(texts)
-    heads = stored(lists.groupBy("value").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count(F.lit(1)).alias("size"))
-                   .where("size > 1").select("value", F.col("head.doc_id").alias("a"), F.col("head.n").alias("m")), "list-heads")
+    heads = stored(lists.groupBy("value").agg(F.max(F.struct("common", (-F.col("doc_id")).alias("low"), "n")).alias("head"), F.count(F.lit(1)).alias("size"))
+                   .where("size > 1").select("value", (-F.col("head.low")).alias("a"), F.col("head.n").alias("m")), "list-heads")
     stars = lists.join(heads, "value").where(_alike_in_size("n", "m") & (F.col("doc_id") != F.col("a")))
     near = confirmed(stars.select("a", F.col("doc_id").alias("b")).distinct(), texts, docs)
     group = components(near).toDF("doc_id", "group")
-    members = lists.join(heads, "value").join(group, "doc_id", "left").select(
+    members = lists.drop("common").join(heads, "value").join(group, "doc_id", "left").select(
         "value", "doc_id", "n", F.coalesce("group", "doc_id").alias("group"), "a")
     members = stored(members, "list-members")
     mixed = members.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
