@@ -8,55 +8,90 @@ with equal tokens are joined once, as one line.
 
 from __future__ import annotations
 
-import math
+import hashlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.llm.shingles import WIDTH, list_array, raw_bytes, text_shingles, word_hashes
 from clickstar.llm.storage import stored
-from clickstar.llm.text_stats import let, words_of
+from clickstar.llm.tokens import text_slices
 
 SIMILARITY = 75
-WIDTH = 5
 LEVELS = 1 << 14
 
 
-def shingle_tokens(words: Column) -> Column:
-    """Distinct hashes of the runs of five words; none for shorter lines."""
+def line_shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Number of the text, number of the line in it, and the line's sorted distinct
+    shingle hashes, for each line of at least five words."""
+    raw, offsets = raw_bytes(texts)
+    edges = np.union1d(offsets, np.flatnonzero(raw == 10) + 1)
+    words, at = word_hashes(raw, edges)
+    runs = text_shingles(words)
+    doc = np.searchsorted(offsets, edges[:-1], "right") - 1
+    line = np.arange(len(doc)) - np.searchsorted(edges, offsets)[doc]
+    for k in np.flatnonzero(np.diff(at) >= WIDTH):
+        yield int(doc[k]), int(line[k]), np.unique(runs[at[k]:at[k + 1] - WIDTH + 1])
 
-    def run(hashes: Column) -> Column:
-        following = lambda i: [F.get(hashes, i + k) for k in range(1, WIDTH)]
-        runs = F.transform(hashes, lambda h, i: F.xxhash64(h, *following(i)))
-        return F.array_distinct(F.slice(runs, 1, F.greatest(F.size(hashes) - (WIDTH - 1), F.lit(0))))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), run)
 
+def token_levels(docs: DataFrame) -> np.ndarray:
+    """How frequent tokens are, by hash bucket, on a logarithmic scale of one byte.
+    Rare tokens share a low level; a token in very many lines lifts its bucket."""
 
-def line_tokens(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, tokens`` for each line of at least five words; ``at`` counts
-    a document's lines from 0. Case doesn't matter."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("at", "line"))
-    tokens = lines.select("doc_id", "at", shingle_tokens(words_of(F.col("line"))).alias("tokens"))
-    return tokens.where(F.size("tokens") > 0)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(LEVELS, np.int64)
+        for batch in text_slices(batches, "text", 500_000):
+            sets = [s for *_, s in line_shingles(batch["text"])]
+            if sets:
+                counts += np.bincount((np.concatenate(sets) % np.uint64(LEVELS)).astype(np.int64), minlength=LEVELS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS, dtype=np.int32)), pa.array(counts)], ["bucket", "n"])
+
+    totals = np.zeros(LEVELS)
+    for r in docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        totals[r["bucket"]] = r["n"]
+    return np.minimum(255, np.round(8 * np.log2(totals + 1))).astype(np.uint64)
+
+
+def keyed_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, same, n, prefix`` for each line of at least five words: its
+    number, a key that lines with equal tokens share, how many tokens it has, and
+    the rarest of them, as many as leave too few others for a similar line."""
+    levels = docs.sparkSession.sparkContext.broadcast(token_levels(docs))
+
+    def rarest(tokens: np.ndarray) -> np.ndarray:
+        level = levels.value[(tokens % np.uint64(LEVELS)).astype(np.int64)]
+        length = len(tokens) - -(-len(tokens) * SIMILARITY // 100) + 1
+        return tokens[np.argsort(level << np.uint64(56) | tokens >> np.uint64(8), kind="stable")[:length]]
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", 500_000):
+            found = list(line_shingles(batch["text"]))
+            if found:
+                doc, at, sets = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(doc)), pa.array(at, pa.int32()),
+                     pa.array((hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets), pa.binary()),
+                     pa.array(map(len, sets), pa.int32()), list_array([rarest(s) for s in sets])],
+                    ["doc_id", "at", "same", "n", "prefix"])
+
+    return docs.select("doc_id", "text").mapInArrow(key, "doc_id long, at int, same binary, n int, prefix array<long>")
 
 
-def token_levels(lines: DataFrame) -> bytearray:
-    """How frequent tokens are, by hash bucket, on a logarithmic scale of one byte.
-    Rare tokens share a low level; a token in very many lines lifts its bucket."""
-    buckets = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(LEVELS)).alias("bucket")).count()
-    levels = bytearray(LEVELS)
-    for r in buckets.collect():
-        levels[r["bucket"]] = min(255, round(8 * math.log2(r["count"] + 1)))
-    return levels
+def line_tokens(docs: DataFrame) -> DataFrame:
+    """``line`` and all its ``tokens``, for documents with a list of ``wanted``
+    lines (``at``, ``line``)."""
 
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", 500_000):
+            names = [{w["at"]: w["line"] for w in own} for own in batch["wanted"].to_pylist()]
+            found = [(names[doc][at], s) for doc, at, s in line_shingles(batch["text"]) if at in names[doc]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([line for line, _ in found], pa.int64()), list_array([s for _, s in found])], ["line", "tokens"])
 
-def rarest_tokens(tokens: Column, levels: bytearray) -> Column:
-    """The tokens of a line's prefix, rarest first: as many as leave too few
-    others for a similar line to share."""
-    level = lambda t: F.substring(F.lit(levels), (F.pmod(t, F.lit(LEVELS)) + 1).cast("int"), F.lit(1))
-    ordered = F.sort_array(F.transform(tokens, lambda t: F.struct(level(t).alias("level"), t.alias("token"))))
-    n = F.size(tokens)
-    return F.transform(F.slice(ordered, 1, n - F.ceil(n * SIMILARITY / 100).cast("int") + 1), lambda t: t["token"])
+    return docs.select("text", "wanted").mapInArrow(take, "line long, tokens array<long>")
 
 
 def _can_match(position: str, n: str, other_position: str, m: str) -> Column:
@@ -73,8 +108,8 @@ def _similar(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFram
     pairs = stored(pairs.distinct(), "line-pairs")
     ends = pairs.select("line").union(pairs.select("earlier")).distinct()
     places = stored(distinct.join(ends, "line", "left_semi").select("line", "first.doc_id", "first.at"), "line-places")
-    some = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    tokens = stored(line_tokens(some).join(places, ["doc_id", "at"]).select("line", "tokens"), "line-tokens")
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "line")).alias("wanted"))
+    tokens = stored(line_tokens(docs.join(wanted, "doc_id")).dropDuplicates(["line"]), "line-tokens")
     both = pairs.join(tokens, "line").join(tokens.toDF("earlier", "others"), "earlier")
     shared = F.size(F.array_intersect("tokens", "others"))
     return both.where(100 * shared >= SIMILARITY * (F.size("tokens") + F.size("others") - shared)).select("line").distinct()
@@ -103,10 +138,7 @@ def repeating_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     """``doc_id, removed``: the numbers of the lines to remove, for each document
     that has any."""
-    lines = line_tokens(docs)
-    levels = token_levels(lines)
-    keyed = lines.select("doc_id", "at", F.struct(F.xxhash64(F.sort_array("tokens")).alias("a"), F.xxhash64(F.lit(1), F.sort_array("tokens")).alias("b")).alias("same"),
-                         F.size("tokens").alias("n"), rarest_tokens(F.col("tokens"), levels).alias("prefix"))
+    keyed = stored(keyed_lines(docs), "keyed-lines")
     distinct = stored(keyed.groupBy("same").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
         .withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
@@ -126,7 +158,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     document: they don't remove each other's lines at the same place. A null text
     stays null.
     """
-    named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     removed = stored(repeated_line_numbers(named), "removed-lines")
     both = docs.join(removed.withColumnRenamed("removed", "removed_lines"), "doc_id", "left")
     stay = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def units(docs: DataFrame) -> DataFrame:
     """All units of keyed documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4_000_000):
+        for batch in text_slices(batches, "text", 500_000):
             u = window_units(*raw_bytes(batch["text"]))
             own = [batch[c].take(pa.array(u["text"])) for c in ("id", "version")]
             yield pa.RecordBatch.from_arrays(
@@ -180,12 +181,17 @@ def _cut(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 4_000_000):
-            for doc, version, text, own in zip(*(batch[c].to_pylist() for c in ("id", "version", "text", "units"))):
-                raw = text.encode()
-                yield pa.RecordBatch.from_pylist(
-                    [{"id": doc, "version": version, **u, "bytes": raw[u["start"]:u["start"] + u["n"] - 1 + LENGTH]} for u in own],
-                    pa.schema([("id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("n", pa.int32()),
-                               ("anchor", pa.int64()), ("many", pa.bool_()), ("bytes", pa.binary())]))
+            raw, offsets = raw_bytes(batch["text"])
+            own = batch["units"].flatten()
+            doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["units"]).to_numpy())
+            start, n, anchor, many = own.flatten()
+            low = offsets[doc] + start.to_numpy()
+            high = low + n.to_numpy() + (LENGTH - 1)
+            data = raw.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [*[batch[c].take(pa.array(doc)) for c in ("id", "version")], start, n, anchor, many,
+                 pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
+                ["id", "version", "start", "n", "anchor", "many", "bytes"])
 
     texts = docs.select("id", "version", "text").join(wanted, ["id", "version"])
     return texts.mapInArrow(cut, f"{PLACE}, n int, anchor long, many boolean, bytes binary")

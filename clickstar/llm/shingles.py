@@ -67,14 +67,25 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return mixed(prefix_hashes(_FOLD[raw])(start, end)), np.searchsorted(start, offsets)
 
 
+def text_shingles(words: np.ndarray) -> np.ndarray:
+    """A hash for each run of five words, whatever text they are from."""
+    runs = words.copy()
+    for k in range(1, WIDTH):
+        runs = mixed(runs[:-1] + np.uint64(k)) + words[k:] if len(runs) > 1 else runs[:0]
+    return mixed(runs)
+
+
+def list_array(arrays: list[np.ndarray]) -> pa.Array:
+    """Hashes as an Arrow array of lists of signed numbers."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64))
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's five-word shingles. A shorter
     text is one shingle; a text without words has none."""
     words, at = word_hashes(*raw_bytes(texts))
-    runs = words.copy()
-    for k in range(1, WIDTH):
-        runs = mixed(runs[:-1] + np.uint64(k)) + words[k:] if len(runs) > 1 else runs[:0]
-    runs = mixed(runs)
+    runs = text_shingles(words)
     sets = []
     for a, b in zip(at, at[1:]):
         if b - a >= WIDTH:
