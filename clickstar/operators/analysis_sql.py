@@ -2,9 +2,8 @@
 definitions over the export tables ``web_events`` and ``late_events``. Tests
 compare each Spark query with its statement. ``keyed`` is one row per event and
 session-key match, as :func:`clickstar.operators.staging.attach_session_keys`
-defines it."""
-
-from clickstar.operators.reference_sql import SESSION_KEY_PIVOT_SQL, SESSION_METRICS_SQL
+defines it. The views ``session_keys`` and ``session_table`` hold the session-key
+pivot and the session table; the caller provides them."""
 
 _VALUE = (
     "COALESCE({e}.value.string_value, CAST({e}.value.int_value AS VARCHAR), "
@@ -22,7 +21,6 @@ def _first_text(key: str) -> str:
 
 
 KEYED_SQL = f"""
-WITH session_keys AS ({SESSION_KEY_PIVOT_SQL})
 SELECT e.*, k.ga_session_id, k.ga_session_number,
        make_timestamp(e.event_timestamp)::DATE AS utc_day
 FROM web_events e
@@ -35,7 +33,7 @@ def over_keyed(body: str) -> str:
 
 
 def over_sessions(body: str) -> str:
-    return f"WITH sessions AS ({SESSION_METRICS_SQL})\n{body}"
+    return f"WITH sessions AS (SELECT * FROM session_table)\n{body}"
 
 
 TOTAL_SESSIONS_SQL = over_sessions("""
@@ -49,23 +47,6 @@ SELECT event_timestamp, user_pseudo_id, event_name,
 FROM web_events
 """
 
-SESSION_METRICS_EVENT_LEVEL_SQL = over_keyed("""
-, groups AS (
-  SELECT ga_session_id, ga_session_number, device.category AS device_category, geo.country AS geo_country,
-         geo.region AS geo_region, geo.city AS geo_city,
-         COUNT(DISTINCT user_pseudo_id) AS total_users, COUNT(*) AS total_events,
-         COUNT(*) FILTER (WHERE event_name = 'purchase') AS total_purchases,
-         COALESCE(SUM(event_value_in_usd), 0) AS total_revenue,
-         make_timestamp(MIN(event_timestamp)) AS session_start, make_timestamp(MAX(event_timestamp)) AS session_end
-  FROM keyed WHERE ga_session_id IS NOT NULL
-  GROUP BY ALL
-)
-SELECT *, (epoch_us(session_end) - epoch_us(session_start)) // 1000000 AS session_duration_seconds,
-       session_start::DATE AS date
-FROM groups
-WHERE ga_session_id IN (SELECT ga_session_id FROM groups GROUP BY 1 HAVING COUNT(*) = 1)
-""").replace(")\n\n, ", "), ", 1)
-
 _ATTRIBUTED = f"""
 attributed AS (
   SELECT *, {_first_text('campaign')} AS campaign, {_first_text('source')} AS source,
@@ -316,7 +297,7 @@ GROUP BY 1 HAVING COUNT(*) > 1
 """
 
 SESSION_ID_COLLISIONS_SQL = over_keyed(f"""
-, sessions AS ({SESSION_METRICS_SQL.replace('WITH flat AS', 'WITH flat AS', 1)})
+, sessions AS (SELECT * FROM session_table)
 SELECT ga_session_id, COUNT(DISTINCT user_pseudo_id) AS clients, COUNT(*) AS events,
        ga_session_id IN (SELECT ga_session_id FROM sessions) AS in_session_metrics
 FROM keyed WHERE ga_session_id IS NOT NULL

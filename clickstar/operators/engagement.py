@@ -66,8 +66,9 @@ def session_engagement(keyed: DataFrame) -> DataFrame:
 DIRECT_SOURCES = ("(direct)",)
 NO_MEDIUMS = ("(none)", "(not set)")
 PAID_MEDIUM_PATTERN = r"^(.*cp.*|ppc|retargeting|paid.*)$"
-SEARCH_SOURCE_PATTERN = r"search|google|bing|yahoo|baidu|duckduckgo|yandex|ecosia"
-SOCIAL_SOURCE_PATTERN = r"social|facebook|instagram|twitter|linkedin|pinterest|reddit|tiktok|youtube"
+# A name counts only as a whole label of a host or of an underscored tag.
+SEARCH_SOURCE_PATTERN = r"(^|[._ ])(search|google|bing|yahoo|baidu|duckduckgo|yandex|ecosia)([._ ]|$)"
+SOCIAL_SOURCE_PATTERN = r"(^|[._ ])(social|facebook|instagram|twitter|linkedin|pinterest|reddit|tiktok|youtube)([._ ]|$)"
 SOCIAL_MEDIUMS = ("social", "social-network", "social-media", "sm", "social network", "social media")
 EMAIL_PATTERN = r"email|e-mail|e_mail|e mail"
 DISPLAY_MEDIUMS = ("display", "banner", "expandable", "interstitial", "cpm")
@@ -87,11 +88,12 @@ def channel_group(source: F.Column, medium: F.Column) -> F.Column:
         (paid & social, "Paid Social"),
         (m.isin(*DISPLAY_MEDIUMS), "Display"),
         (paid, "Paid Other"),
-        (social | m.isin(*SOCIAL_MEDIUMS), "Organic Social"),
-        ((m == "organic") | search, "Organic Search"),
-        (s.rlike(EMAIL_PATTERN) | m.rlike(EMAIL_PATTERN), "Email"),
+        (m.rlike(EMAIL_PATTERN), "Email"),
         (m == "affiliate", "Affiliates"),
         (m == "referral", "Referral"),
+        (social | m.isin(*SOCIAL_MEDIUMS), "Organic Social"),
+        ((m == "organic") | search, "Organic Search"),
+        (s.rlike(EMAIL_PATTERN), "Email"),
     ]
     out = None
     for cond, name in rules:

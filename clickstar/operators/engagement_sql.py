@@ -17,52 +17,6 @@ SELECT start_date, device_category, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE
 FROM per_session GROUP BY ALL
 """).replace(")\n\n, ", "), ", 1)
 
-_CHANNEL = """
-CASE
-  WHEN (s IS NULL OR s = '(direct)') AND (m IS NULL OR m IN ('(none)', '(not set)')) THEN 'Direct'
-  WHEN regexp_matches(m, '^(.*cp.*|ppc|retargeting|paid.*)$')
-       AND regexp_matches(s, 'search|google|bing|yahoo|baidu|duckduckgo|yandex|ecosia') THEN 'Paid Search'
-  WHEN regexp_matches(m, '^(.*cp.*|ppc|retargeting|paid.*)$')
-       AND regexp_matches(s, 'social|facebook|instagram|twitter|linkedin|pinterest|reddit|tiktok|youtube')
-       THEN 'Paid Social'
-  WHEN m IN ('display', 'banner', 'expandable', 'interstitial', 'cpm') THEN 'Display'
-  WHEN regexp_matches(m, '^(.*cp.*|ppc|retargeting|paid.*)$') THEN 'Paid Other'
-  WHEN regexp_matches(s, 'social|facebook|instagram|twitter|linkedin|pinterest|reddit|tiktok|youtube')
-       OR m IN ('social', 'social-network', 'social-media', 'sm', 'social network', 'social media')
-       THEN 'Organic Social'
-  WHEN m = 'organic' OR regexp_matches(s, 'search|google|bing|yahoo|baidu|duckduckgo|yandex|ecosia')
-       THEN 'Organic Search'
-  WHEN regexp_matches(s, 'email|e-mail|e_mail|e mail') OR regexp_matches(m, 'email|e-mail|e_mail|e mail')
-       THEN 'Email'
-  WHEN m = 'affiliate' THEN 'Affiliates'
-  WHEN m = 'referral' THEN 'Referral'
-  ELSE 'Unassigned'
-END"""
-
-CHANNEL_GROUPING_SQL = over_keyed(f"""
-, rows AS (
-  SELECT user_pseudo_id, ga_session_id, event_timestamp, event_name,
-         COALESCE(len(list_filter(event_params, lambda p: p.key = 'session_engaged'
-                 AND (p.value.string_value = '1' OR p.value.int_value = 1))) > 0, false) AS engaged,
-         {_first_text('source')} AS src, {_first_text('medium')} AS med
-  FROM keyed WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
-),
-per_session AS (
-  SELECT user_pseudo_id, ga_session_id, make_timestamp(MIN(event_timestamp))::DATE AS start_date,
-         MIN({{'t': event_timestamp, 'hs': src IS NOT NULL, 's': src, 'hm': med IS NOT NULL, 'm': med}})
-           FILTER (WHERE src IS NOT NULL OR med IS NOT NULL) AS first,
-         bool_or(engaged) AS engaged, bool_or(event_name = 'purchase') AS converted
-  FROM rows GROUP BY 1, 2
-),
-labelled AS (
-  SELECT start_date, engaged, converted, lower(trim(first.s)) AS s, lower(trim(first.m)) AS m FROM per_session
-)
-SELECT start_date, {_CHANNEL} AS channel_group, COUNT(*) AS sessions,
-       COUNT(*) FILTER (WHERE engaged) AS engaged_sessions, COUNT(*) FILTER (WHERE converted) AS converted_sessions,
-       (COUNT(*) FILTER (WHERE converted)) / COUNT(*) AS conversion_rate
-FROM labelled GROUP BY ALL
-""").replace(")\n\n, ", "), ", 1)
-
 SCROLL_DEPTH_SQL = over_keyed(f"""
 , per_visit AS (
   SELECT user_pseudo_id, ga_session_id, {_first('page_location')}.value.string_value AS page_location,

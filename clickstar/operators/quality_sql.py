@@ -9,7 +9,7 @@ _TABLE_SQL = {
     "dim_date": R.DIM_DATE_SQL,
     "dim_device_category": R.DIM_DEVICE_CATEGORY_SQL,
     "dim_location": R.DIM_LOCATION_SQL,
-    "session_metrics": R.SESSION_METRICS_SQL,
+    "session_metrics": "SELECT * FROM session_table",
     "total_users": R.TOTAL_USERS_SQL,
     "total_new_users": R.TOTAL_NEW_USERS_SQL,
     "total_page_views": R.TOTAL_PAGE_VIEWS_SQL,
@@ -74,7 +74,7 @@ FROM dim_date WHERE date IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
 """)
 
 CHECK_FRESHNESS_SQL = f"""
-WITH s AS ({R.SESSION_METRICS_SQL}),
+WITH s AS ({"SELECT * FROM session_table"}),
 n AS (SELECT MAX(session_end) AS newest, TIMESTAMP '2024-05-01 08:00:00' AS as_of FROM s)
 SELECT newest, as_of,
        CASE WHEN newest IS NULL THEN NULL

@@ -27,18 +27,22 @@ _GATE_SCHEMA = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
-_GATE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_GATE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def rejection_reason(payload: Column) -> Column:
     """Why a line is bad, or null for a good line."""
     gate = F.from_json(payload, _GATE_SCHEMA, _GATE_OPTIONS)
-    is_object = F.trim(payload).startswith("{")
+    is_object = payload.rlike(r"^\s*\{")
+    # As the only element of an array, an object can't be followed by anything.
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<event_name: string>>",
+                         {"allowSingleQuotes": "false"})
+    alone = F.coalesce(F.size(listed) == 1, F.lit(False))
     date = gate["event_date"]
     real_date = F.try_to_timestamp(date, F.lit("yyyyMMdd")).isNotNull()
     return (
         F.when(payload.isNull() | (F.trim(payload) == "") | ~is_object, F.lit("not a JSON object"))
-        .when(gate.isNull() | F.get_json_object(payload, "$").isNull(), F.lit("malformed JSON"))
+        .when(gate.isNull() | ~alone, F.lit("malformed JSON"))
         .when(gate["_corrupt"].isNotNull(), F.lit("malformed JSON or non-integer event_timestamp"))
         .when(gate["event_timestamp"].isNull(), F.lit("missing event_timestamp"))
         .when(gate["event_name"].isNull(), F.lit("missing event_name"))

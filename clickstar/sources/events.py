@@ -28,28 +28,12 @@ def read_events(
     fmt: str = "parquet",
 ) -> DataFrame:
     """All rows of the shards at ``location`` as one table with the nested export
-    schema. ``pattern`` (a glob such as ``events_*``) selects shard files inside a
-    directory; ``start_date``/``end_date`` (``YYYYMMDD``, inclusive) keep only rows
+    schema. ``pattern`` (a glob such as ``events_*``) selects shards inside a
+    directory, whether files or folders, and fails if there is none; ``start_date``/``end_date`` (``YYYYMMDD``, inclusive) keep only rows
     dated in that range. Nothing else is changed or dropped."""
-    reader = spark.read.schema(RAW_EVENT_SCHEMA).format(fmt)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    df = reader.load(location).select(*RAW_COLUMNS)
-    return spread_small_scan(restrict_dates(df, start_date, end_date))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """A scan with fewer splits than the session has cores (a single large row
-    group, a handful of files) is spread round-robin over as many partitions as
-    there are cores, at most the configured shuffle partitions, so the per-row
-    work after it is not held to a few tasks. A scan of a large export has far
-    more splits than cores and is returned unchanged, without an extra shuffle.
-    Column pruning and filters still reach the scan below the spread."""
-    spark = df.sparkSession
-    width = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if df.rdd.getNumPartitions() < width:
-        return df.repartition(width)
-    return df
+    path = f"{location.rstrip('/')}/{pattern}" if pattern else location
+    df = spark.read.schema(RAW_EVENT_SCHEMA).format(fmt).load(path).select(*RAW_COLUMNS)
+    return restrict_dates(df, start_date, end_date)
 
 
 def restrict_dates(df: DataFrame, start_date: str | None = None, end_date: str | None = None) -> DataFrame:

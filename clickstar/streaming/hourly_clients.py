@@ -29,7 +29,9 @@ def _add_counts(store: TableStore, pairs: DataFrame, batch_id: int) -> None:
 
 
 def maintain_hourly_clients(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
-                            lateness: str = "4 days") -> DataFrame:
+                            lateness: str = "4 days 1 hour") -> DataFrame:
+    """The watermark follows the start of an event's hour, so it waits an hour
+    longer than events may be late."""
     events = source.where(F.col("user_pseudo_id").isNotNull()).select(
         F.timestamp_micros(F.floor(F.col("event_timestamp") / HOUR_MICROS) * HOUR_MICROS).alias("window_start"),
         "user_pseudo_id",

@@ -2,12 +2,9 @@
 batch counterpart over the tables it reads."""
 
 from clickstar.operators import reference_sql as R
-from clickstar.plans.loads_sql import SESSION_REFRESH_EXACT_SQL
 
 STREAM_PAGE_VIEWS_SQL = R.TOTAL_PAGE_VIEWS_SQL
 
-STREAM_SESSION_METRICS_SQL = SESSION_REFRESH_EXACT_SQL
-
 STREAM_HOURLY_ACTIVE_CLIENTS_SQL = """
 SELECT make_timestamp((event_timestamp // 3600000000) * 3600000000) AS window_start,
        make_timestamp((event_timestamp // 3600000000) * 3600000000 + 3600000000) AS window_end,

@@ -10,6 +10,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
+from clickstar import jobs
 from clickstar.session import local_session
 
 
@@ -39,13 +40,21 @@ def odd():
     return data_dir("odd")
 
 
-def duck_over(folder: str):
+def duck_over(folder: str, spark=None):
+    """A connection with the export tables as views; with a session, also with the
+    session-key pivot and the session table, which other statements build on."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("web_events", "late_events", "event_lines"):
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if spark is not None:
+        con.register("session_keys", jobs.run_session_key_pivot(spark, folder).toArrow())
+        con.register("stored_sessions", jobs.run_session_metrics(spark, folder).toArrow())
+        con.execute("""CREATE VIEW session_table AS SELECT * REPLACE (
+            session_start AT TIME ZONE 'UTC' AS session_start, session_end AT TIME ZONE 'UTC' AS session_end)
+            FROM stored_sessions""")
     return con
 
 

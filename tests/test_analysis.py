@@ -12,17 +12,17 @@ from tests.conftest import assert_same_rows, duck_over
 NAMES = sorted(
     n[: -len("_SQL")].lower()
     for n in dir(A)
-    if n.endswith("_SQL") and n not in ("KEYED_SQL", "SESSION_KEY_PIVOT_SQL", "SESSION_METRICS_SQL")
+    if n.endswith("_SQL") and n != "KEYED_SQL"
 )
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_on_odd_rows(spark, odd, name):
-    assert_same_rows(getattr(jobs, f"run_{name}")(spark, odd), duck_over(odd), getattr(A, f"{name.upper()}_SQL"))
+    assert_same_rows(getattr(jobs, f"run_{name}")(spark, odd), duck_over(odd, spark), getattr(A, f"{name.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("name", ["star_rollup", "conversion_rate", "duration_by_traffic", "sessionize_by_inactivity"])
 def test_matches_reference_at_small_scale(spark, sf0001, name):
     assert_same_rows(
-        getattr(jobs, f"run_{name}")(spark, sf0001), duck_over(sf0001), getattr(A, f"{name.upper()}_SQL")
+        getattr(jobs, f"run_{name}")(spark, sf0001), duck_over(sf0001, spark), getattr(A, f"{name.upper()}_SQL")
     )

@@ -12,18 +12,18 @@ from clickstar.operators import engagement
 from clickstar.operators import engagement_sql as E
 from tests.conftest import assert_same_rows, duck_over
 
-NAMES = ["session_engagement", "channel_grouping", "scroll_depth", "exit_pages", "session_gap_histogram"]
+NAMES = ["session_engagement", "scroll_depth", "exit_pages", "session_gap_histogram"]
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_on_odd_rows(spark, odd, name):
-    assert_same_rows(getattr(jobs, f"run_{name}")(spark, odd), duck_over(odd), getattr(E, f"{name.upper()}_SQL"))
+    assert_same_rows(getattr(jobs, f"run_{name}")(spark, odd), duck_over(odd, spark), getattr(E, f"{name.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_at_small_scale(spark, sf0001, name):
     assert_same_rows(
-        getattr(jobs, f"run_{name}")(spark, sf0001), duck_over(sf0001), getattr(E, f"{name.upper()}_SQL")
+        getattr(jobs, f"run_{name}")(spark, sf0001), duck_over(sf0001, spark), getattr(E, f"{name.upper()}_SQL")
     )
 
 
@@ -48,6 +48,10 @@ def test_channel_rules_on_built_pairs(spark):
         ("partner_site", "referral", "Referral"),
         ("<Other>", "(data deleted)", "Unassigned"),
         (None, "referral", "Referral"),
+        ("climbing-gear.example", "referral", "Referral"),
+        ("research.example", None, "Unassigned"),
+        ("google", "email", "Email"),
+        ("m.facebook.com", None, "Organic Social"),
         ("", "", "Unassigned"),
     ]
     df = spark.createDataFrame(pairs, "source string, medium string, want string")

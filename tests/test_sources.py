@@ -6,6 +6,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from clickstar import jobs
 from clickstar.functions import double_text, json_string, params_json
 from clickstar.schema import RAW_EVENT_SCHEMA
 from clickstar.sources import read_events
-from clickstar.sources.event_lines import parse_event_lines
+from clickstar.sources.event_lines import parse_event_lines, rejection_reason
 from tests.conftest import duck_over
 
 
@@ -116,3 +118,23 @@ def test_deduplicated_events_are_the_distinct_union(spark, odd):
         "SELECT COUNT(*) FROM (SELECT DISTINCT * FROM (SELECT * FROM web_events UNION ALL SELECT * FROM late_events))"
     ).fetchone()[0]
     assert jobs.run_deduplicate_events(spark, odd).count() == want
+
+
+def test_pattern_selects_shard_files_and_folders(spark, sf0001, tmp_path):
+    events = read_events(spark, f"{sf0001}/web_events.parquet").limit(10)
+    for name in ("events_20240305", "events_20240306", "other_20240305"):
+        events.write.parquet(str(tmp_path / name))
+    part = next((tmp_path / "events_20240305").glob("part-*.parquet"))
+    (tmp_path / "events_20240307.parquet").write_bytes(part.read_bytes())
+    assert read_events(spark, str(tmp_path), pattern="events_*").count() == 20 + spark.read.parquet(str(part)).count()
+    with pytest.raises(AnalysisException):
+        read_events(spark, str(tmp_path), pattern="missing_*").count()
+
+
+def test_a_line_is_one_json_object(spark):
+    # Made-up feed lines: one good object with something around it.
+    good = '{"event_timestamp": 1, "event_name": "a", "event_date": "20240503"}'
+    lines = [good, "\n\t" + good, good + " ", good + " x", good + good, good + "," + good, good + "}", good.replace('"', "'")]
+    df = spark.createDataFrame([(x,) for x in lines], "payload string")
+    got = [r[0] for r in df.select(rejection_reason(F.col("payload")).isNull()).collect()]
+    assert got == [True] * 3 + [False] * 5

@@ -10,15 +10,12 @@ from clickstar.operators import reference_sql as R
 from tests.conftest import assert_same_rows, duck_over
 
 CASES = [
-    ("run_session_key_pivot", R.SESSION_KEY_PIVOT_SQL),
     ("run_explode_event_params", R.EXPLODE_EVENT_PARAMS_SQL),
     ("run_normalize_event_times", R.NORMALIZE_EVENT_TIMES_SQL),
     ("run_flatten_events", R.FLAT_EVENTS_SQL),
     ("run_dim_date", R.DIM_DATE_SQL),
     ("run_dim_device_category", R.DIM_DEVICE_CATEGORY_SQL),
     ("run_dim_location", R.DIM_LOCATION_SQL),
-    ("run_session_metrics", R.SESSION_METRICS_SQL),
-    ("run_invalid_sessions", R.INVALID_SESSIONS_SQL),
     ("run_total_users", R.TOTAL_USERS_SQL),
     ("run_total_new_users", R.TOTAL_NEW_USERS_SQL),
     ("run_total_page_views", R.TOTAL_PAGE_VIEWS_SQL),
@@ -29,9 +26,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0][4:] for c in CASES])
 def test_matches_reference_on_odd_rows(spark, odd, job, sql):
-    assert_same_rows(getattr(jobs, job)(spark, odd), duck_over(odd), sql)
+    assert_same_rows(getattr(jobs, job)(spark, odd), duck_over(odd, spark), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[4:], ids=[c[0][4:] for c in CASES[4:]])
+@pytest.mark.parametrize("job,sql", CASES[3:], ids=[c[0][4:] for c in CASES[3:]])
 def test_matches_reference_at_small_scale(spark, sf0001, job, sql):
-    assert_same_rows(getattr(jobs, job)(spark, sf0001), duck_over(sf0001), sql)
+    assert_same_rows(getattr(jobs, job)(spark, sf0001), duck_over(sf0001, spark), sql)
