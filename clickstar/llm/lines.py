@@ -8,90 +8,85 @@ with equal tokens are joined once, as one line.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.shingles import WIDTH, list_array, raw_bytes, text_shingles, word_hashes
 from clickstar.llm.storage import stored
-from clickstar.llm.tokens import text_slices
+from clickstar.llm.text_stats import let
 
 SIMILARITY = 75
+WIDTH = 5
 LEVELS = 1 << 14
+#: White space that separates words, other than a plain space and a line's end.
+_OTHER_SPACE = r"[\t\x0B\f\r]"
 
 
-def line_shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Number of the text, number of the line in it, and the line's sorted distinct
-    shingle hashes, for each line of at least five words."""
-    raw, offsets = raw_bytes(texts)
-    edges = np.union1d(offsets, np.flatnonzero(raw == 10) + 1)
-    words, at = word_hashes(raw, edges)
-    runs = text_shingles(words)
-    doc = np.searchsorted(offsets, edges[:-1], "right") - 1
-    line = np.arange(len(doc)) - np.searchsorted(edges, offsets)[doc]
-    for k in np.flatnonzero(np.diff(at) >= WIDTH):
-        yield int(doc[k]), int(line[k]), np.unique(runs[at[k]:at[k + 1] - WIDTH + 1])
+def lines_of(text: Column) -> Column:
+    """The lines of a text, in lower case, with words separated by plain spaces."""
+    plain = F.when(text.rlike(_OTHER_SPACE), F.regexp_replace(text, _OTHER_SPACE, " ")).otherwise(text)
+    return F.split(F.lower(plain), "\n")
 
 
-def token_levels(docs: DataFrame) -> np.ndarray:
-    """How frequent tokens are, by hash bucket, on a logarithmic scale of one byte.
-    Rare tokens share a low level; a token in very many lines lifts its bucket."""
+def line_shingles(line: Column) -> Column:
+    """Distinct hashes of a line's runs of five words; none for shorter lines."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(LEVELS, np.int64)
-        for batch in text_slices(batches, "text", 500_000):
-            sets = [s for *_, s in line_shingles(batch["text"])]
-            if sets:
-                counts += np.bincount((np.concatenate(sets) % np.uint64(LEVELS)).astype(np.int64), minlength=LEVELS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS, dtype=np.int32)), pa.array(counts)], ["bucket", "n"])
+    def runs(hashes: Column) -> Column:
+        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (WIDTH - 1), F.lit(0)))
+        return F.transform(starts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WIDTH)]))
 
-    totals = np.zeros(LEVELS)
-    for r in docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        totals[r["bucket"]] = r["n"]
-    return np.minimum(255, np.round(8 * np.log2(totals + 1))).astype(np.uint64)
+    words = F.array_remove(F.split(line, " "), "")
+    return F.array_distinct(let(F.transform(words, lambda w: F.xxhash64(w)), runs))
+
+
+def numbered_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, shingles`` for each line; ``at`` counts a document's lines
+    from 0."""
+    lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
+    return lines.select("doc_id", "at", line_shingles(F.col("line")).alias("shingles"))
+
+
+def shingle_levels(docs: DataFrame) -> list[int]:
+    """How frequent shingles are, by hash bucket, on a logarithmic scale up to 127.
+    Rare shingles share a low level; one in very many lines lifts its bucket."""
+    shingles = numbered_lines(docs).select(F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy(F.col("shingle").bitwiseAND(LEVELS - 1).alias("bucket")).count().collect()
+    levels = [0] * LEVELS
+    for r in counts:
+        levels[r["bucket"]] = min(127, round(3 * math.log2(r["count"] + 1)))
+    return levels
+
+
+def by_rarity(shingles: Column, levels: list[int]) -> Column:
+    """A line's tokens, rarest first: shingle hashes led by their level."""
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+
+    def token(shingle: Column) -> Column:
+        level = F.coalesce(F.get(table, shingle.bitwiseAND(LEVELS - 1).cast("int")), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(shingle, 8))
+
+    return F.sort_array(F.transform(shingles, token))
 
 
 def keyed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, same, n, prefix`` for each line of at least five words: its
-    number, a key that lines with equal tokens share, how many tokens it has, and
-    the rarest of them, as many as leave too few others for a similar line."""
-    levels = docs.sparkSession.sparkContext.broadcast(token_levels(docs))
-
-    def rarest(tokens: np.ndarray) -> np.ndarray:
-        level = levels.value[(tokens % np.uint64(LEVELS)).astype(np.int64)]
-        length = len(tokens) - -(-len(tokens) * SIMILARITY // 100) + 1
-        return tokens[np.argsort(level << np.uint64(56) | tokens >> np.uint64(8), kind="stable")[:length]]
-
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 500_000):
-            found = list(line_shingles(batch["text"]))
-            if found:
-                doc, at, sets = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(doc)), pa.array(at, pa.int32()),
-                     pa.array((hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets), pa.binary()),
-                     pa.array(map(len, sets), pa.int32()), list_array([rarest(s) for s in sets])],
-                    ["doc_id", "at", "same", "n", "prefix"])
-
-    return docs.select("doc_id", "text").mapInArrow(key, "doc_id long, at int, same binary, n int, prefix array<long>")
+    """``doc_id, at, same, n, prefix`` for each line: its number, a key that lines
+    with equal tokens share, how many tokens it has (0 under five words), and the
+    rarest of them, as many as leave too few others for a similar line."""
+    tokens = numbered_lines(docs).select("doc_id", "at", by_rarity(F.col("shingles"), shingle_levels(docs)).alias("tokens"))
+    n = F.size("tokens")
+    return tokens.select(
+        "doc_id", "at", F.struct(F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b")).alias("same"),
+        n.alias("n"), F.slice("tokens", 1, n - F.ceil(n * SIMILARITY / 100).cast("int") + 1).alias("prefix"))
 
 
 def line_tokens(docs: DataFrame) -> DataFrame:
     """``line`` and all its ``tokens``, for documents with a list of ``wanted``
     lines (``at``, ``line``)."""
-
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 500_000):
-            names = [{w["at"]: w["line"] for w in own} for own in batch["wanted"].to_pylist()]
-            found = [(names[doc][at], s) for doc, at, s in line_shingles(batch["text"]) if at in names[doc]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([line for line, _ in found], pa.int64()), list_array([s for _, s in found])], ["line", "tokens"])
-
-    return docs.select("text", "wanted").mapInArrow(take, "line long, tokens array<long>")
+    lines = docs.select("wanted", lines_of(F.col("text")).alias("lines"))
+    picked = lines.select(F.explode(F.transform(
+        "wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["at"]).alias("body")))).alias("one"))
+    return picked.select("one.line", line_shingles(F.col("one.body")).alias("tokens"))
 
 
 def _can_match(position: str, n: str, other_position: str, m: str) -> Column:
@@ -138,7 +133,8 @@ def repeating_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     """``doc_id, removed``: the numbers of the lines to remove, for each document
     that has any."""
-    keyed = stored(keyed_lines(docs), "keyed-lines")
+    # Filtered when stored: a filter pushed below would make all tokens twice.
+    keyed = stored(keyed_lines(docs), "keyed-lines").where("n > 0")
     distinct = stored(keyed.groupBy("same").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
         .withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
