@@ -105,11 +105,11 @@ def run_dim_location(spark: SparkSession, root: str) -> DataFrame:
 
 # -- marts ---------------------------------------------------------------
 def run_session_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return marts.session_metrics(keyed_export(spark, root))
+    return marts.session_metrics(export(spark, root))
 
 
 def run_invalid_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return marts.invalid_sessions(keyed_export(spark, root))
+    return marts.invalid_sessions(export(spark, root))
 
 
 def run_total_users(spark: SparkSession, root: str) -> DataFrame:
@@ -121,19 +121,19 @@ def run_total_new_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_total_page_views(spark: SparkSession, root: str) -> DataFrame:
-    return marts.total_page_views(keyed_export(spark, root))
+    return marts.total_page_views(export(spark, root))
 
 
 def run_total_sessions_with_search(spark: SparkSession, root: str) -> DataFrame:
-    return marts.total_sessions_with_search(keyed_export(spark, root))
+    return marts.total_sessions_with_search(export(spark, root))
 
 
 def run_sessions_average_duration(spark: SparkSession, root: str) -> DataFrame:
-    return marts.sessions_average_duration(keyed_export(spark, root))
+    return marts.sessions_average_duration(export(spark, root))
 
 
 def run_session_metrics_event_level(spark: SparkSession, root: str) -> DataFrame:
-    return marts.session_metrics_event_level(keyed_export(spark, root))
+    return marts.session_metrics_event_level(export(spark, root))
 
 
 # -- stored builds and loads -----------------------------------------------
@@ -201,7 +201,7 @@ def run_high_water_mark_filter(spark: SparkSession, root: str) -> DataFrame:
 def run_session_upsert(spark: SparkSession, root: str) -> DataFrame:
     store = new_store(spark)
     existing = incremental.load_sessions(export(spark, root), store)
-    batch = marts.session_metrics(staging.attach_session_keys(late_delivery(spark, root)))
+    batch = marts.session_metrics(late_delivery(spark, root))
     store.write(incremental.upsert(existing, batch), "session_metrics_merged")
     return store.read("session_metrics_merged")
 
@@ -269,7 +269,7 @@ def run_duration_by_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def _star(spark: SparkSession, root: str):
     raw = export(spark, root)
-    sessions = marts.session_metrics(staging.attach_session_keys(raw))
+    sessions = marts.session_metrics(raw)
     return sessions, dimensions.dim_date(raw), dimensions.dim_device_category(raw)
 
 

@@ -1,20 +1,16 @@
 """Approximate versions of costly exact aggregates.
 
 Distinct counts use HyperLogLog++ sketches and quantiles a bounded-rank-error
-summary, both merged map-side before the shuffle. Heavy-hitter pages are found
-in one pass: each task counts its own pages and emits only those above a small
-share of its rows, so a page's estimate misses at most that share of the total.
+summary, and heavy-hitter pages a frequent-items sketch. All are merged map-side
+before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickstar.functions import params_with_keys, param_keys, parse_event_date
 from clickstar.operators.marts import slice_columns
@@ -53,41 +49,16 @@ def approx_duration_quantiles(sessions: DataFrame, accuracy: int = 1_000) -> Dat
     )
 
 
-_HITTER_SCHEMA = T.StructType(
-    [T.StructField("page_location", T.StringType()), T.StructField("local_views", T.LongType()),
-     T.StructField("is_total", T.BooleanType())]
-)
-
-
-def _local_heavy_hitters(share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        total = 0
-        for b in batches:
-            total += len(b)
-            counts.update(b["page_location"].tolist())
-        floor = share * total
-        kept = [(p, c, False) for p, c in counts.items() if c > floor]
-        kept.append((None, total, True))
-        yield pd.DataFrame(kept, columns=["page_location", "local_views", "is_total"])
-
-    return run
-
-
 def approx_top_pages(raw: DataFrame, min_share: float = 0.01, error_share: float = 0.005) -> DataFrame:
-    """Every page with at least ``min_share`` of all page views, with a view
-    estimate within ``error_share`` of the total. One pass over the views: each
-    task drops pages at or below ``error_share`` of its own rows, so summed
-    estimates undercount by at most ``error_share`` of all views; pages whose
-    estimate reaches ``min_share - error_share`` of the total are reported."""
-    views = raw.where(F.col("event_name") == PAGE_VIEW).select(page_of_view().alias("page_location")).where(
-        F.col("page_location").isNotNull()
-    )
-    local = views.mapInPandas(_local_heavy_hitters(error_share), _HITTER_SCHEMA)
-    summed = local.groupBy("page_location", "is_total").agg(F.sum("local_views").alias("est_views"))
-    # The total is one row; it meets every page on a constant key.
-    total = summed.where(F.col("is_total")).agg(F.sum("est_views").alias("_n")).withColumn("_one", F.lit(1))
-    pages = summed.where(~F.col("is_total")).withColumn("_one", F.lit(1))
-    return pages.join(F.broadcast(total), "_one").where(
-        F.col("est_views") >= F.lit(min_share - error_share) * F.col("_n")
-    ).select("page_location", F.col("est_views").cast("long"))
+    """Every page with at least ``min_share`` of all page views, and none below
+    ``min_share - error_share``, with a view estimate within ``error_share`` of
+    the total. One frequent-items sketch, merged map-side, tracks enough pages to
+    be off by less than half of ``error_share``."""
+    views = raw.where(F.col("event_name") == PAGE_VIEW).select(page_of_view().alias("page"))
+    least = min_share - error_share / 2
+    most_pages, tracked = math.ceil(2 / least), math.ceil(8 / error_share)
+    found = views.where(F.col("page").isNotNull()).agg(
+        F.expr(f"approx_top_k(page, {most_pages}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    pages = found.select("total", F.explode("top").alias("one"))
+    return pages.where(F.col("one.count") >= least * F.col("total")).select(
+        F.col("one.item").alias("page_location"), F.col("one.count").cast("long").alias("est_views"))

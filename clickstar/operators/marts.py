@@ -3,7 +3,9 @@
 Inputs are event rows in the nested export shape: ``raw`` rows, or ``keyed``
 rows from :func:`clickstar.operators.staging.attach_session_keys`, which carry
 ``ga_session_id`` and ``ga_session_number`` and repeat an event once per key
-match. Each mart reproduces the result of grouping the flat view (one row per
+match. Marts that read session keys take either: raw rows are narrowed to the
+columns the mart needs and get their keys then, so the join never moves nested
+parameters. Each mart reproduces the result of grouping the flat view (one row per
 parameter entry), but explodes only the entries it needs, or none:
 
 * measures counted "per flat row" are weighted by the number of matching
@@ -17,6 +19,8 @@ parameter's name (``source``), never its value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ from clickstar.functions import (
     utc_day_from_micros,
     whole_seconds_between,
 )
+from clickstar.operators.staging import attach_session_keys
 from clickstar.schema import PAGE_VIEW, PURCHASE, SEARCH_RESULTS, SESSION_COLUMNS, SLICE, TRAFFIC_KEYS
 
 _SLICE_PATHS = {
@@ -47,22 +52,22 @@ def _utc_day() -> F.Column:
     return utc_day_from_micros(F.col("event_timestamp"))
 
 
-def session_groups(keyed: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
+def _narrow_keyed(events: DataFrame, columns: list, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``columns`` of the events that ``keep`` leaves, with session keys. Keyed
+    events bring theirs; raw ones are joined with them once they are narrow."""
+    own = [c for c in ("ga_session_id", "ga_session_number") if c in events.columns]
+    rows = keep(events.select(*own, "event_timestamp", "user_pseudo_id", *columns))
+    return rows if own else attach_session_keys(events, rows)
+
+
+def session_groups(events: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
     """Aggregates per (id, number, device, location) over the traffic-parameter
     rows of events with a session id. Every flat row counts, so an event with
     three traffic entries weighs three."""
     weight = F.coalesce(F.size(params_with_keys("event_params", traffic_keys)), F.lit(0))
-    base = keyed.where(F.col("ga_session_id").isNotNull()).select(
-        "ga_session_id",
-        "ga_session_number",
-        *slice_columns(),
-        "user_pseudo_id",
-        "event_name",
-        "event_value_in_usd",
-        "event_timestamp",
-        weight.alias("w"),
-    ).where(F.col("w") > 0)
-    return _aggregate_sessions(base)
+    columns = [*slice_columns(), "event_name", "event_value_in_usd", weight.alias("w")]
+    rows = _narrow_keyed(events, columns, lambda found: found.where(F.col("w") > 0))
+    return _aggregate_sessions(rows.where(F.col("ga_session_id").isNotNull()))
 
 
 def _aggregate_sessions(base: DataFrame) -> DataFrame:
@@ -101,39 +106,30 @@ def _valid_sessions(groups: DataFrame) -> DataFrame:
     )
 
 
-def session_metrics(keyed: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
+def session_metrics(events: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
     """One row per valid session over its traffic-parameter rows: distinct
     clients, rows, purchase rows, revenue (0 if none), start, end, whole seconds
     between them and the UTC day of the start. An id whose rows disagree on
     number, device or location is dropped; clients sharing an id and all five
     values merge."""
-    return _valid_sessions(session_groups(keyed, traffic_keys))
+    return _valid_sessions(session_groups(events, traffic_keys))
 
 
-def invalid_sessions(keyed: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
+def invalid_sessions(events: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
     """Ids falling in more than one session group, with their group count."""
     return (
-        session_groups(keyed, traffic_keys)
+        session_groups(events, traffic_keys)
         .groupBy("ga_session_id")
         .agg(F.count(F.lit(1)).alias("group_count"))
         .where(F.col("group_count") > 1)
     )
 
 
-def session_metrics_event_level(keyed: DataFrame) -> DataFrame:
+def session_metrics_event_level(events: DataFrame) -> DataFrame:
     """The session table with every event of the session counted once, whatever
     its parameters; grouping and validity as in :func:`session_metrics`."""
-    base = keyed.where(F.col("ga_session_id").isNotNull()).select(
-        "ga_session_id",
-        "ga_session_number",
-        *slice_columns(),
-        "user_pseudo_id",
-        "event_name",
-        "event_value_in_usd",
-        "event_timestamp",
-        F.lit(1).alias("w"),
-    )
-    return _valid_sessions(_aggregate_sessions(base))
+    rows = _narrow_keyed(events, [*slice_columns(), "event_name", "event_value_in_usd", F.lit(1).alias("w")])
+    return _valid_sessions(_aggregate_sessions(rows.where(F.col("ga_session_id").isNotNull())))
 
 
 def total_users(events: DataFrame, traffic_keys=TRAFFIC_KEYS) -> DataFrame:
@@ -165,14 +161,12 @@ def total_new_users(events: DataFrame) -> DataFrame:
     )
 
 
-def total_page_views(keyed: DataFrame) -> DataFrame:
+def total_page_views(events: DataFrame) -> DataFrame:
     """Page-view rows of the flat view per (UTC day, device, location, parameter
     name): a view counts once per entry it carries and per key match."""
-    rows = keyed.where(F.col("event_name") == PAGE_VIEW).select(
-        _utc_day().alias("event_date"),
-        *slice_columns(),
-        F.explode_outer(param_keys("event_params")).alias("params_key"),
-    )
+    columns = [*slice_columns(), "event_name", param_keys("event_params").alias("names")]
+    views = _narrow_keyed(events, columns, lambda found: found.where(F.col("event_name") == PAGE_VIEW))
+    rows = views.select(_utc_day().alias("event_date"), *SLICE, F.explode_outer("names").alias("params_key"))
     return (
         rows.groupBy("event_date", *SLICE, "params_key")
         .agg(F.count(F.lit(1)).alias("page_views_ct"))
@@ -180,29 +174,26 @@ def total_page_views(keyed: DataFrame) -> DataFrame:
     )
 
 
-def total_sessions_with_search(keyed: DataFrame) -> DataFrame:
+def total_sessions_with_search(events: DataFrame) -> DataFrame:
     """Distinct sessions with a search-results event per (UTC day, device,
     location, parameter name of the search event). Groups without a search are
     absent."""
-    rows = keyed.where(
-        F.col("ga_session_id").isNotNull() & (F.col("event_name") == SEARCH_RESULTS)
-    ).select(
-        _utc_day().alias("event_date"),
-        *slice_columns(),
-        F.explode_outer(F.array_distinct(param_keys("event_params"))).alias("traffic_source"),
-        "ga_session_id",
+    columns = [*slice_columns(), "event_name", F.array_distinct(param_keys("event_params")).alias("names")]
+    searches = _narrow_keyed(events, columns, lambda found: found.where(F.col("event_name") == SEARCH_RESULTS))
+    rows = searches.where(F.col("ga_session_id").isNotNull()).select(
+        _utc_day().alias("event_date"), *SLICE, F.explode_outer("names").alias("traffic_source"), "ga_session_id"
     )
     return rows.groupBy("event_date", *SLICE, "traffic_source").agg(
         F.count_distinct("ga_session_id").alias("total_sessions_with_search_ct")
     )
 
 
-def session_pieces(keyed: DataFrame) -> DataFrame:
+def session_pieces(events: DataFrame) -> DataFrame:
     """Per (session id, UTC day, device, location): first and last instant and
     the whole seconds between them. A session crossing UTC midnight or changing
     device or location splits into pieces."""
-    rows = keyed.where(F.col("ga_session_id").isNotNull()).select(
-        "ga_session_id", _utc_day().alias("event_date"), *slice_columns(), "event_timestamp"
+    rows = _narrow_keyed(events, slice_columns()).where(F.col("ga_session_id").isNotNull()).select(
+        "ga_session_id", _utc_day().alias("event_date"), *SLICE, "event_timestamp"
     )
     pieces = rows.groupBy("ga_session_id", "event_date", *SLICE).agg(
         F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last")
@@ -213,11 +204,11 @@ def session_pieces(keyed: DataFrame) -> DataFrame:
     )
 
 
-def sessions_average_duration(keyed: DataFrame) -> DataFrame:
+def sessions_average_duration(events: DataFrame) -> DataFrame:
     """Unweighted mean piece length in seconds per (UTC day, device, location).
     Invalid sessions are kept; a one-instant piece counts 0."""
     return (
-        session_pieces(keyed)
+        session_pieces(events)
         .groupBy("event_date", *SLICE)
         .agg(F.avg("span_seconds").alias("avg_session_duration_seconds"))
     )

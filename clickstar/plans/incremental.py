@@ -73,10 +73,10 @@ def load_sessions(raw: DataFrame, store: TableStore, target: str = TARGET, metad
     otherwise aggregate the rows past the stored mark (validity is judged within
     that batch) and merge them by session id."""
     if not store.exists(target):
-        store.write(marts.session_metrics(staging.attach_session_keys(raw)), target, metadata=metadata)
+        store.write(marts.session_metrics(raw), target, metadata=metadata)
         return store.read(target)
     existing = store.read(target)
-    batch = marts.session_metrics(staging.attach_session_keys(past_mark(raw, high_water_mark(existing))))
+    batch = marts.session_metrics(past_mark(raw, high_water_mark(existing)))
     store.write(upsert(existing, batch).select(*SESSION_COLUMNS), target, metadata=metadata)
     return store.read(target)
 
@@ -99,7 +99,7 @@ def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET
         upto = raw.where(F.col("event_date") <= F.lit(shard))
         if not store.exists(target):
             first = raw.where(F.col("event_date") == F.lit(shard))
-            store.write(marts.session_metrics(staging.attach_session_keys(first)), target,
+            store.write(marts.session_metrics(first), target,
                         metadata={"shard": shard})
         else:
             load_sessions(upto, store, target, metadata={"shard": shard})
@@ -166,7 +166,7 @@ def refresh_sessions(history: DataFrame | None, batch: DataFrame, delivery: str,
     meta = {"deliveries": applied + [delivery], **(extra_metadata or {})}
     if history is None or not store.exists(target):
         all_raw = batch if history is None else history.unionByName(batch)
-        store.write(marts.session_metrics(staging.attach_session_keys(all_raw)), target, metadata=meta)
+        store.write(marts.session_metrics(all_raw), target, metadata=meta)
         return store.read(target)
     all_raw = history.unionByName(batch)
     # The affected ids are read twice (recompute and removal); storing them once

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.operators import marts, staging
+from clickstar.operators import marts
 from clickstar.plans import incremental
 from clickstar.schema import RAW_EVENT_SCHEMA, SLICE
 from clickstar.sources.tables import TableStore
@@ -28,7 +28,7 @@ GROUP = ["event_date", *SLICE, "traffic_source", "params_key"]
 def _contribution(rows: DataFrame | None) -> DataFrame | None:
     if rows is None:
         return None
-    return marts.total_page_views(staging.attach_session_keys(rows))
+    return marts.total_page_views(rows)
 
 
 def _null_safe_merge(old: DataFrame, delta: DataFrame) -> DataFrame:

@@ -57,3 +57,24 @@ def test_top_pages_limits_each_day_before_the_shuffle(spark, sf0001):
 def test_clientless_rows_bypass_the_session_key_join(spark, sf0001):
     plan = _plan(jobs.keyed_export(spark, sf0001))
     assert "isnotnull(user_pseudo_id" in plan and "isnull(user_pseudo_id" in plan
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["session_metrics", "invalid_sessions", "session_metrics_event_level", "total_page_views",
+     "total_sessions_with_search", "sessions_average_duration"],
+)
+def test_joins_never_move_event_parameters(spark, sf0001, name):
+    execution = getattr(jobs, f"run_{name}")(spark, sf0001)._jdf.queryExecution()
+    joins = [n for n in _nodes(execution.optimizedPlan()) if n.nodeName() == "Join"]
+    assert joins
+    for join in joins:
+        for side in (join.left(), join.right()):
+            assert "event_params" not in side.output().mkString(",")
+    assert "REPARTITION_BY_NUM" not in execution.executedPlan().toString()
