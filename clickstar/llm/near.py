@@ -25,6 +25,8 @@ SKETCH = 32
 #: Of 32 sketch values, similar documents share 24 on average and fewer than 12
 #: in about one pair of a million.
 SURELY_SHARED = 12
+#: Lists with more members left than this are not compared pair by pair.
+FEW = 32
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -90,12 +92,56 @@ def confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(whole.where(100 * common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"), "similar-pairs")
 
 
+def _reaches(common: Column, total: Column) -> Column:
+    """Whether two sets with ``total`` members, counted apart, are similar."""
+    return 100 * common >= SIMILARITY * (total - common)
+
+
+def compared_with_base(lists: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text, the ``base``, is chosen for each of the long ``lists``: the one
+    that its members met most often at the head of lists. Returns for each base and
+    member what the member has ``outside`` the base, how many shingles it has
+    ``inside``, the base's size ``m``, and whether both are similar (``near``)."""
+    most = lambda key: F.max(F.struct("count", (-F.col(key)).alias("low")))
+    usual = lists.groupBy("doc_id", "a").count().groupBy("doc_id").agg(most("a").alias("top")).select("doc_id", (-F.col("top.low")).alias("base"))
+    chosen = lists.join(usual, "doc_id").groupBy("value", "base").count().groupBy("value").agg(most("base").alias("top"))
+    family = stored(lists.join(chosen, "value").select((-F.col("top.low")).alias("base"), "doc_id", "n", "group").distinct(), "families")
+    ends = family.select("doc_id").union(family.select("base")).distinct()
+    sets = stored(full_sets(docs.join(ends, "doc_id", "left_semi")), "family-sets")
+    both = family.join(sets, "doc_id").join(sets.toDF("base", "whole"), "base").select(
+        "base", "doc_id", "n", "group", F.size("whole").alias("m"), F.array_except("shingles", "whole").alias("outside"))
+    inside = F.col("n") - F.size("outside")
+    return stored(both.withColumns({"inside": inside, "near": _reaches(inside, F.col("n") + F.col("m"))}), "compared-with-base")
+
+
+def family_pairs(compared: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that may be similar though not both are similar to their base.
+
+    Either they share a shingle outside the base, which copies edited apart
+    rarely do; or all they share is inside it, and each has enough there. The
+    second kind needs a text smaller than the base."""
+    other = lambda df: df.toDF(*[c if c in ("base", "shingle") else f"{c}_b" for c in df.columns])
+    apart = (F.col("group") != F.col("group_b")) & ~(F.col("near") & F.col("near_b")) & _alike_in_size("n", "n_b")
+    need = F.greatest(F.lit(1), F.ceil(F.col("n") * SIMILARITY / 100) - F.col("inside"))
+    tokens = compared.select("base", "doc_id", "n", "group", "near", need.alias("need"), F.explode("outside").alias("shingle"))
+    counts = stored(tokens.groupBy("base", "shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "outside-counts")
+    rarest_last = Window.partitionBy("base", "doc_id").orderBy(F.desc("times"), F.desc("shingle"))
+    ranked = tokens.join(counts, ["base", "shingle"]).withColumn("rank", F.row_number().over(rarest_last))
+    lists = stored(ranked.where("rank >= need").select("base", "shingle", "doc_id", "n", "group", "near"), "outside-lists")
+    outside = lists.join(other(lists), ["base", "shingle"]).where(apart & (F.col("doc_id") < F.col("doc_id_b")))
+    close = compared.where(100 * F.col("inside") >= SIMILARITY * F.col("n")).drop("outside")
+    inside = close.where("not near").join(other(close.where("n < m")), "base").where(
+        apart & _reaches(F.least("inside", "inside_b"), F.col("n") + F.col("n_b")))
+    ends = [F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")]
+    return outside.select(*ends).union(inside.select(*ends)).distinct()
+
+
 def similar_links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect all similar texts. Every list's members are first
     compared with the one whose sketch is most widespread: in a group of edited
-    copies, that is the text the others were made from. One pair a member thus
-    joins most groups; only members still in different groups are compared with
-    each other."""
+    copies, that is often the text the others were made from. One pair a member thus
+    joins most groups. Members still in different groups are compared with each
+    other in short lists, and by what sets them apart from one text in long ones."""
     lists = inverted_lists(texts)
     heads = stored(lists.groupBy("value").agg(F.max(F.struct("common", (-F.col("doc_id")).alias("low"), "n")).alias("head"), F.count(F.lit(1)).alias("size"))
                    .where("size > 1").select("value", (-F.col("head.low")).alias("a"), F.col("head.n").alias("m")), "list-heads")
@@ -105,12 +151,15 @@ def similar_links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     members = lists.drop("common").join(heads, "value").join(group, "doc_id", "left").select(
         "value", "doc_id", "n", F.coalesce("group", "doc_id").alias("group"), "a")
     members = stored(members, "list-members")
-    mixed = members.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = stored(members.join(mixed.select("value"), "value", "left_semi").where("doc_id != a"), "open-lists")
-    other = open_.select("value", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("group_b"))
-    across = open_.drop("a").join(other, "value").where((F.col("group") != F.col("group_b")) & (F.col("doc_id") < F.col("b")) & _alike_in_size("n", "m"))
-    rest = confirmed(across.select(F.col("doc_id").alias("a"), "b").distinct(), texts, docs)
-    return near.unionByName(rest)
+    mixed = members.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    open_ = stored(members.join(mixed.select("value", "size"), "value").where("doc_id != a"), "open-lists")
+    short = open_.where(F.col("size") <= FEW).drop("size", "a")
+    other = short.select("value", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("group_b"))
+    across = short.join(other, "value").where((F.col("group") != F.col("group_b")) & (F.col("doc_id") < F.col("b")) & _alike_in_size("n", "m"))
+    compared = compared_with_base(open_.where(F.col("size") > FEW), docs)
+    pairs = across.select(F.col("doc_id").alias("a"), "b").union(family_pairs(compared)).distinct()
+    to_base = compared.where("near and doc_id != base").select(F.col("base").alias("a"), F.col("doc_id").alias("b"))
+    return near.unionByName(to_base).unionByName(confirmed(pairs, texts, docs))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -66,6 +66,23 @@ def test_components_match_brute_force(docs_of):
     assert got == brute(rows)
 
 
+def test_many_copies_edited_until_they_fall_apart(docs_of):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = [" ".join(base)]
+    for i in range(300):
+        # Copies of copies, so some are only similar through words new to both;
+        # a few lose their end, so some are similar inside the first text alone.
+        copy = rng.choice(rows[-20:]).split() if i % 3 == 0 else list(base)
+        for _ in range(rng.choice([1, 3, 5, 7])):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(150, 170)}"
+        rows.append(" ".join(copy[:rng.choice([len(copy), len(copy), 115, 108])]))
+    rows = list(enumerate(rows))
+    got = {r["doc_id"]: tuple(r)[1:] for r in near_duplicates(docs_of(rows)).collect()}
+    assert got == brute(rows)
+    assert len({low for _, low, _ in got.values()}) > 20
+
+
 def test_one_document_of_each_group_stays(docs_of):
     text = "one two three four five six seven"
     docs = docs_of([(3, text), (2, text.upper()), (5, "else"), (5, "else"), (None, text), (9, None)])
