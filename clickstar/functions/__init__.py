@@ -16,7 +16,6 @@ from clickstar.functions.times import (
     micros_to_ts,
     parse_event_date,
     sunday_week_of_year,
-    utc_day,
     utc_day_from_micros,
     week_start_sunday,
     whole_seconds_between,
@@ -37,7 +36,6 @@ __all__ = [
     "params_with_keys",
     "parse_event_date",
     "sunday_week_of_year",
-    "utc_day",
     "utc_day_from_micros",
     "week_start_sunday",
     "whole_seconds_between",

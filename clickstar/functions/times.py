@@ -28,11 +28,6 @@ def utc_day_from_micros(micros: Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day(ts: Column) -> Column:
-    """UTC calendar day of a timestamp, whatever the session time zone."""
-    return utc_day_from_micros(F.unix_micros(ts))
-
-
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Elapsed whole seconds from ``start`` to ``end``, truncated toward zero."""
     diff = F.unix_micros(end) - F.unix_micros(start)

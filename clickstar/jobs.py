@@ -148,6 +148,49 @@ def late_delivery(spark: SparkSession, root: str) -> DataFrame:
     return sources.read_events(spark, table_path(root, NEXT_DELIVERY_TABLE))
 
 
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table ``name`` and return what was stored."""
+    store = new_store(spark)
+    store.write(table, name)
+    return store.read(name)
+
+
+def store_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_dim_date(spark, root), "dim_date")
+
+
+def store_dim_device_category(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_dim_device_category(spark, root), "dim_device_category")
+
+
+def store_dim_location(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_dim_location(spark, root), "dim_location")
+
+
+def store_session_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_session_metrics(spark, root), "session_metrics")
+
+
+def store_total_users(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_total_users(spark, root), "total_users")
+
+
+def store_total_new_users(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_total_new_users(spark, root), "total_new_users")
+
+
+def store_total_page_views(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_total_page_views(spark, root), "total_page_views")
+
+
+def store_total_sessions_with_search(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_total_sessions_with_search(spark, root), "total_sessions_with_search")
+
+
+def store_sessions_average_duration(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, run_sessions_average_duration(spark, root), "sessions_average_duration")
+
+
 def lazy_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     raw = export(spark, root)
     keyed = staging.attach_session_keys(raw)

@@ -81,6 +81,8 @@ def identity_stitching(raw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"identities have not settled after {max_rounds} rounds")
     login_of = edges.join(labels, "user_pseudo_id").select("label", "user_id").distinct()
     login_counts = login_of.groupBy("label").agg(F.count(F.lit(1)).alias("logins"))
     all_labels = clients.join(labels, "user_pseudo_id", "left").select(

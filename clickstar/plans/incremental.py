@@ -81,21 +81,16 @@ def load_sessions(raw: DataFrame, store: TableStore, target: str = TARGET, metad
     return store.read(target)
 
 
-def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET,
-                         stop_after: int | None = None) -> DataFrame:
+def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET) -> DataFrame:
     """Load sessions one daily shard at a time, committing the target after
     each with the shard it covers. A restarted load reads the last committed
     shard and continues with the next one; a shard whose write did not complete
-    left no current version and is redone. ``stop_after`` stops after that many
-    shards of this call, as a scheduler interruption would."""
+    left no current version and is redone."""
     shards = [r[0] for r in raw.select("event_date").distinct().orderBy("event_date").collect()]
     done = store.metadata(target).get("shard") if store.exists(target) else None
-    processed = 0
     for shard in shards:
         if done is not None and shard <= done:
             continue
-        if stop_after is not None and processed >= stop_after:
-            break
         upto = raw.where(F.col("event_date") <= F.lit(shard))
         if not store.exists(target):
             first = raw.where(F.col("event_date") == F.lit(shard))
@@ -103,7 +98,6 @@ def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET
                         metadata={"shard": shard})
         else:
             load_sessions(upto, store, target, metadata={"shard": shard})
-        processed += 1
     return store.read(target)
 
 

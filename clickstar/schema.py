@@ -116,9 +116,6 @@ CONTEXT_LEAVES = [
     ("traffic_source.source", "traffic_channel"),
 ]
 
-# Where a context leaf comes from, by flat name.
-LEAF_PATH = {name: path for path, name in CONTEXT_LEAVES}
-
 # Parameter keys that carry a session's acquisition channel.
 TRAFFIC_KEYS = ("campaign", "source", "medium")
 # Parameter keys that carry the session identity, read from int_value.
@@ -136,26 +133,6 @@ PAGE_VIEW = "page_view"
 PURCHASE = "purchase"
 SEARCH_RESULTS = "view_search_results"
 
-# Flat event rows as shown by shard reads, deduplication and ingestion: scalar
-# columns as stored, parameters as JSON text and context leaves lifted.
-FLAT_EVENT_COLUMNS = (
-    [
-        "event_date",
-        "event_timestamp",
-        "event_name",
-        "event_params_json",
-        "event_previous_timestamp",
-        "event_value_in_usd",
-        "event_bundle_sequence_id",
-        "event_server_timestamp_offset",
-        "user_id",
-        "user_pseudo_id",
-        "user_first_touch_timestamp",
-    ]
-    + [name for _, name in CONTEXT_LEAVES]
-    + ["stream_id", "platform"]
-)
-
 # The session table's columns, in order.
 SESSION_COLUMNS = [
     "ga_session_id",

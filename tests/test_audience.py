@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from clickstar import jobs
@@ -151,3 +152,5 @@ def test_long_chain_settles_in_logarithmic_rounds(spark):
     out = audience.identity_stitching(df, max_rounds=8).collect()
     assert {r["person_key"] for r in out} == {"c000"}
     assert {(r["clients"], r["logins"]) for r in out} == {(65, 64)}
+    with pytest.raises(RuntimeError, match="not settled"):
+        audience.identity_stitching(df, max_rounds=2)

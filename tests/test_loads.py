@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickstar import jobs
@@ -45,6 +46,14 @@ def test_full_build_stores_nine_tables_and_the_report(spark, sf0001):
     assert spark.catalog.tableExists("flat_events")
 
 
+@pytest.mark.parametrize("name", build.TABLES)
+def test_each_table_job_returns_what_it_stored(spark, sf0001, name):
+    stored = getattr(jobs, f"store_{name}")(spark, sf0001)
+    (folder,) = {os.path.dirname(os.path.dirname(f)) for f in stored.inputFiles()}
+    assert os.path.basename(folder) == name
+    _same(stored, getattr(jobs, f"run_{name}")(spark, sf0001))
+
+
 def test_quality_checks_fail_on_broken_tables(spark, sf0001):
     tables = jobs.lazy_tables(spark, sf0001)
     broken = dict(tables)
@@ -118,7 +127,7 @@ def test_restarted_shard_load_ends_with_the_same_target(spark, sf0001):
     raw = _raw(spark, sf0001).where(F.col("event_date") <= "20240306")
     straight = incremental.restart_session_load(raw, _store(spark))
     store = _store(spark)
-    incremental.restart_session_load(raw, store, stop_after=2)
+    incremental.restart_session_load(raw.where(F.col("event_date") <= "20240302"), store)
     assert store.metadata("session_metrics")["shard"] == "20240302"
     resumed = incremental.restart_session_load(raw, store)
     assert store.metadata("session_metrics")["shard"] == "20240306"
