@@ -111,6 +111,7 @@ def _declared_suite() -> list[Check]:
 
 DECLARED_SUITE: list[Check] = _declared_suite()
 
+
 # -- single checks ---------------------------------------------------------
 def not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is null."""
