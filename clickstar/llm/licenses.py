@@ -1,9 +1,11 @@
 """License scans.
 
-Known license notices are templates. A text block (a line) matches a template
-when it contains most of the template's words. As in any exact set-similarity
-join, words are ordered by their frequency in the whole corpus: a block that
-lacks the rarest few words of a template can't match it and isn't compared.
+Known license notices are templates. A text block matches a template when it
+contains most of the template's words. A block is a line and, since notices wrap
+over line ends, as many words after it as the rest of the notice may take. As in
+any exact set-similarity join, words are ordered by their frequency in the whole
+corpus: a block that lacks the rarest few words of a template can't match it and
+isn't compared.
 """
 
 from __future__ import annotations
@@ -34,10 +36,14 @@ TEMPLATES = {
 }
 
 
+def all_words(text: str) -> list[str]:
+    """Lower-case words of an ASCII template, in order."""
+    return "".join(c.lower() if c.isalnum() else " " for c in text).split()
+
+
 def words(text: str) -> list[str]:
     """Distinct lower-case words of an ASCII template, in order."""
-    kept = "".join(c.lower() if c.isalnum() else " " for c in text)
-    return list(dict.fromkeys(kept.split()))
+    return list(dict.fromkeys(all_words(text)))
 
 
 def _phrase_pattern(phrases: list[str]) -> str:
@@ -63,27 +69,33 @@ def word_frequencies(docs: DataFrame, vocabulary: list[str], text_col: str = "te
 
 def containments(text: Column, templates: dict[str, str], frequency: dict[str, int], threshold: float) -> Column:
     """An array with, for each template, the largest share of its words that one
-    line of the text contains; 0 where that is below the threshold."""
+    block of the text contains; 0 where that is below the threshold."""
     sets, prefixes = [], set()
     for name in templates:
         own = sorted(words(templates[name]), key=lambda w: (frequency[w], w))
         need = math.ceil(threshold * len(own))
-        sets.append((own, need))
+        sets.append((own, need, len(all_words(templates[name])) - 1))
         prefixes |= set(own[:len(own) - need + 1])
 
-    def best(blocks: Column, own: list[str], need: int) -> Column:
+    def best(blocks: Column, own: list[str], need: int, further: int) -> Column:
         prefix = F.array(*map(F.lit, own[:len(own) - need + 1]))
         whole = F.array(*map(F.lit, own))
+        reached = F.transform(blocks, lambda b: F.slice(b["words"], 1, b["on_line"] + further))
         # Length filter, prefix filter, then the exact overlap.
-        close = F.filter(blocks, lambda b: (F.size(b) >= need) & F.arrays_overlap(b, prefix))
+        close = F.filter(reached, lambda b: (F.size(b) >= need) & F.arrays_overlap(b, prefix))
         shared = F.array_max(F.transform(close, lambda b: F.size(F.array_intersect(b, whole))))
         return F.when(shared >= need, shared / len(own)).otherwise(0.0)
 
     any_prefix = _is_any(sorted(prefixes))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(any_prefix))
-    blocks = F.transform(lines, lambda line: F.array_distinct(
-        F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda w: F.lower(w))))
-    return let(blocks, lambda b: F.array(*[best(b, own, need) for own, need in sets]))
+    # Each line that has a word, and what the longest template may reach beyond it.
+    longest = max((further for _, _, further in sets), default=0)
+    block = rf"(?dm)^(?=[^\n]*?{WORD})(?=([^\n]*+(?:{GAP}++{WORD}){{0,{longest}}}))"
+    some = F.when(text.rlike(any_prefix), text)
+    close = F.filter(F.regexp_extract_all(some, F.lit(block), F.lit(1)), lambda b: b.rlike(any_prefix))
+    blocks = F.transform(close, lambda b: F.struct(
+        F.regexp_count(F.substring_index(b, "\n", 1), F.lit(WORD)).alias("on_line"),
+        F.transform(F.regexp_extract_all(b, F.lit(WORD), F.lit(0)), lambda w: F.lower(w)).alias("words")))
+    return let(blocks, lambda b: F.array(*[best(b, *each) for each in sets]))
 
 
 def license_scan(docs: DataFrame, templates: dict[str, str] | None = None, threshold: float = 0.87) -> DataFrame:
@@ -91,8 +103,8 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None, thres
 
     ``n_words``; ``n_base`` places of the fixed phrases, the first and last with
     their word number (``first_word``, ``last_word``, else null) and their
-    ``base_labels``; ``labels`` also has those of all templates that a line
-    contains to at least ``threshold``. ``score`` is the best containment, 1 for a
+    ``base_labels``; ``labels`` also has those of all templates that a
+    block contains to at least ``threshold``. ``score`` is the best containment, 1 for a
     phrase and 0 without a label. A null text counts as empty; repeated rows are
     scanned each.
     """
