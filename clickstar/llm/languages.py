@@ -50,9 +50,11 @@ class LanguageModel:
     log_likelihood: np.ndarray  # bucket x language
 
     def mixture(self, buckets: np.ndarray, penalty: float) -> np.ndarray:
-        """Proportions of the languages in a text."""
-        logs = self.log_likelihood[buckets]
-        best = int(np.argmax(logs.sum(axis=0)))
+        """Proportions of the languages in a text. Each bucket is weighed by how
+        often it occurs, so a long text needs no more memory with many languages."""
+        found, times = np.unique(buckets, return_counts=True)
+        logs = self.log_likelihood[found]
+        best = int(np.argmax(times @ logs))
         share = np.zeros(len(self.names))
         share[best] = 1.0
         ratio = np.exp(np.minimum(logs - logs[:, best:best + 1], 60))
@@ -60,12 +62,12 @@ class LanguageModel:
         while len(chosen) < len(self.names):
             mixed = ratio @ share
             # Adding a little of a language helps only where this mean exceeds 1.
-            slope = (ratio / mixed[:, None]).mean(axis=0)
+            slope = times @ (ratio / mixed[:, None]) / len(buckets)
             slope[chosen] = 0
             new = int(np.argmax(slope))
             if slope[new] <= 1:
                 break
-            trial, gain = _maximise(ratio[:, [*chosen, new]])
+            trial, gain = _maximise(ratio[:, [*chosen, new]], times)
             if gain - gained < penalty * np.log(len(buckets) + 1):
                 break
             chosen, gained = [*chosen, new], gain
@@ -73,22 +75,22 @@ class LanguageModel:
         return share
 
 
-def _maximise(ratio: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, float]:
+def _maximise(ratio: np.ndarray, times: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, float]:
     """Expectation maximisation of mixture shares, from equal ones."""
     share = np.full(ratio.shape[1], 1 / ratio.shape[1])
     for _ in range(rounds):
         joint = ratio * share
-        new = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+        new = times @ (joint / joint.sum(axis=1, keepdims=True)) / times.sum()
         done = np.abs(new - share).max() < 1e-3
         share = new
         if done:
             break
-    return share, float(np.log(ratio @ share).sum())
+    return share, float(times @ np.log(ratio @ share))
 
 
-def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_share: float = 0.001) -> LanguageModel:
-    """Count n-grams over all of ``docs`` that name a language. Languages with
-    less than ``min_share`` of the text are left out, so the model is bounded."""
+def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+    """Count n-grams over all of ``docs`` that name a language. Every language
+    with text is in the model, however little it has; each takes 256 KB."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}
@@ -119,9 +121,8 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     names, column = np.unique(np.array(table["name"].to_pylist(), object).astype(str), return_inverse=True)
     counts = np.zeros((1 << BUCKET_BITS, len(names)))
     counts[table["bucket"].to_numpy(), column] = table["n"].to_numpy()
-    large = counts.sum(axis=0) >= min_share * counts.sum()
-    counts = counts[:, large] + 0.5
-    return LanguageModel(names[large].tolist(), np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    counts += 0.5
+    return LanguageModel(names.tolist(), np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:

@@ -34,6 +34,17 @@ def test_held_out_texts_and_mixtures(docs_of):
     assert got[904]["lang_pred"] == "en"
 
 
+def test_a_language_with_very_little_text_is_known(docs_of):
+    talk = "talo ja puutarha olivat hiljaisia kun he palasivat pitkältä kävelyltä ystäviensä kanssa".split()
+    rows = [(i, some(lang, i, 5000), lang) for i in range(8) for lang in TALK] + [(99, " ".join(talk), "fi")]
+    assert 1000 * len(rows[-1][1]) < sum(len(text) for _, text, _ in rows)
+    model = fit_languages(docs_of(rows))
+    assert model.names == ["de", "en", "fi", "fr"]
+    new = [(0, " ".join(talk[::-1])), *((k, some(lang, 2000 + k)) for k, lang in enumerate(TALK, 1))]
+    got = {r["doc_id"]: r["languages"] for r in predict_languages(docs_of(new), model).collect()}
+    assert got == {0: "fi", 1: "en", 2: "fr", 3: "de"}
+
+
 def test_nothing_to_learn_from(docs_of):
     model = fit_languages(docs_of([]))
     assert [r["lang_pred"] for r in predict_languages(docs_of([(1, "hello")]), model).collect()] == ["und"]
