@@ -83,9 +83,10 @@ def list_array(arrays: list[np.ndarray]) -> pa.Array:
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's five-word shingles. A shorter
-    text is one shingle; a text without words has none."""
+    text is one shingle; a text without words has none. Hashes have 63 bits, so
+    they keep their order as signed numbers."""
     words, at = word_hashes(*raw_bytes(texts))
-    runs = text_shingles(words)
+    runs = text_shingles(words) >> np.uint64(1)
     sets = []
     for a, b in zip(at, at[1:]):
         if b - a >= WIDTH:
@@ -94,5 +95,5 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
             short = np.uint64(b - a)
             for w in words[a:b]:
                 short = mixed(np.array([short], np.uint64))[0] ^ w
-            sets.append(np.array([short] if b > a else [], np.uint64))
+            sets.append(np.array([short] if b > a else [], np.uint64) >> np.uint64(1))
     return sets

@@ -83,6 +83,15 @@ def test_many_copies_edited_until_they_fall_apart(docs_of):
     assert len({low for _, low, _ in got.values()}) > 20
 
 
+def test_short_texts_that_extend_each_other(docs_of):
+    # 48 of 64 shingles in common are just enough, in every pair.
+    rng = random.Random(3)
+    long = [[f"w{rng.randrange(10**6)}" for _ in range(68)] for _ in range(1000)]
+    rows = [(2 * i + k, " ".join(w[:n])) for i, w in enumerate(long) for k, n in enumerate((52, 68))]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs_of(rows)).collect()}
+    assert got == {d: d - d % 2 for d, _ in rows}
+
+
 def test_one_document_of_each_group_stays(docs_of):
     text = "one two three four five six seven"
     docs = docs_of([(3, text), (2, text.upper()), (5, "else"), (5, "else"), (None, text), (9, None)])
