@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm import (
+    alignment,
     exact,
     languages,
     licenses,
     lines,
     mixing,
     near,
+    ngram_join,
     packing,
     quality_model,
     quality_rules,
     repeats,
+    source_divergence,
 )
 
 
@@ -83,3 +86,18 @@ def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text without lines that repeat an earlier one."""
     return lines.without_repeated_lines(documents(spark, root)).select("doc_id", "n_removed", "new_text")
+
+
+def run_ngram_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word n-grams."""
+    return ngram_join.ngram_classes(documents(spark, root))
+
+
+def run_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return source_divergence.source_divergence(documents(spark, root))
+
+
+def run_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return alignment.alignment_report(documents(spark, root))
