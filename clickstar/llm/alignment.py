@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -59,10 +58,17 @@ class TokenizerPair:
         self.spelled_b = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i)
                           else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        self.length_a, self.length_b = (np.array(list(map(len, s)), np.int64) for s in (self.spelled_a, self.spelled_b))
+        #: Each id followed by a comma, a bar and a semicolon.
+        self.written = np.array([[f"{i}{mark}" for mark in ",|;"] for i in range(max(len(self.spelled_a), len(self.spelled_b)))], object)
+
+    def encode(self, words: list[str], at_once: int = 20_000) -> tuple[list[list[int]], list[list[int]]]:
         """Both tokenizers' ids for each of ``words`` after a space."""
-        first = self._bytes.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        return [e.ids for e in first], self._pieces.encode(words, num_threads=1)
+        first = []
+        for start in range(0, len(words), at_once):
+            some = [" " + w for w in words[start:start + at_once]]
+            first += [e.ids for e in self._bytes.encode_batch_fast(some, add_special_tokens=False)]
+        return first, self._pieces.encode(words, num_threads=1)
 
 
 @lru_cache(maxsize=1)
@@ -71,38 +77,34 @@ def tokenizer_pair(byte_path: str, piece_path: str) -> TokenizerPair:
     return TokenizerPair(byte_path, piece_path)
 
 
-def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Positions in two ascending lists of all values they share, in order.
+def common_ends(a: np.ndarray, b: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the ascending ends ``a`` are also in ``b``; those at the positions
+    ``known`` are.
 
-    Each open stretch is searched from its middle outwards. The first shared value
-    divides it in two, which are searched in turn; a stretch without one is done.
+    What lies between known ends is open. Each open stretch is searched from its
+    middle outwards, one bisection in ``b`` at a time and all stretches at once. A
+    common end divides its stretch in two, which are searched in turn; a stretch
+    that has none is done.
     """
-    found, open_ = [], [(0, len(a), 0, len(b))]
-    while open_:
-        low, high, first, last = open_.pop()
-        middle = (low + high) // 2
-        for i in chain.from_iterable(zip(range(middle, high), range(middle - 1, low - 2, -1))):
-            if i < low:
-                continue
-            j = bisect_left(b, a[i], first, last)
-            if j < last and b[j] == a[i]:
-                found.append((i, j))
-                open_ += [(low, i, first, j), (i + 1, high, j + 1, last)]
-                break
-    return sorted(found)
-
-
-def written_groups(a: list[int], b: list[int], cuts: list[tuple[int, int]]) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``: ids of both tokenizers up to each cut."""
-    out, i, j = [], 0, 0
-    for k, m in cuts:
-        out.append(f"{','.join(map(str, a[i:k + 1]))}|{','.join(map(str, b[j:m + 1]))}")
-        i, j = k + 1, m + 1
-    return ";".join(out)
+    common = np.zeros(len(a), bool)
+    common[known] = True
+    low, high = np.append(0, known + 1)[:-1], known
+    tried = np.zeros(len(known), np.int64)
+    while len(low):
+        left = tried < high - low
+        low, high, tried = low[left], high[left], tried[left]
+        at = (low + high) // 2 + np.where(tried % 2, -1, 1) * ((tried + 1) // 2)
+        hit = b[np.searchsorted(b, a[at])] == a[at]
+        cut, miss = at[hit], ~hit
+        common[cut] = True
+        low, high = np.concatenate([low[miss], low[hit], cut + 1]), np.concatenate([high[miss], cut, high[hit]])
+        tried = np.concatenate([tried[miss] + 1, np.zeros(2 * len(cut), np.int64)])
+    return common
 
 
 class AlignedWords:
-    """Groups and links within each of a list of words."""
+    """Groups and links within each of a list of words. ``groups`` has a word's as
+    ``a1,a2|b1;a3|b2,b3;``."""
 
     def __init__(self, words: list[str], pair: TokenizerPair):
         a, b = pair.encode(words)
@@ -113,20 +115,23 @@ class AlignedWords:
                 self.same[k], a[k], b[k] = False, [], []
         self.n_a, self.n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
         ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
-        ends_a, ends_b = (np.cumsum(np.fromiter((len(spelled[i]) for i in ids), np.int64, len(ids)))
-                          for spelled, ids in ((pair.spelled_a, ids_a), (pair.spelled_b, ids_b)))
+        ends_a, ends_b = np.cumsum(pair.length_a[ids_a]), np.cumsum(pair.length_b[ids_b])
+        last_a, last_b = np.cumsum(self.n_a), np.cumsum(self.n_b)
         # Between two ends of any token, one token of each tokenizer overlap.
         ends = np.union1d(ends_a, ends_b)
         self.links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
-        at_a, at_b = np.cumsum(self.n_a), np.cumsum(self.n_b)
-        word_ends = np.append(0, ends_a)[at_a]
-        self.link_start = np.append(0, np.searchsorted(ends, word_ends, "right"))
-        list_a, list_b, self.groups, n_groups = ends_a.tolist(), ends_b.tolist(), [], []
-        for k, (i, j) in enumerate(zip(at_a.tolist(), at_b.tolist())):
-            cuts = common_ends(list_a[i - len(a[k]):i], list_b[j - len(b[k]):j])
-            self.groups.append(written_groups(a[k], b[k], cuts))
-            n_groups.append(len(cuts))
-        self.n_groups = np.array(n_groups, np.int64)
+        self.link_start = np.append(0, np.searchsorted(ends, np.append(0, ends_a)[last_a], "right"))
+        cut_a = common_ends(ends_a, ends_b, last_a[self.n_a > 0] - 1)
+        cut_b = np.zeros(len(ends_b), bool)
+        cut_b[np.searchsorted(ends_b, ends_a[cut_a])] = True
+        self.n_groups = np.diff(np.append(0, np.cumsum(cut_a))[np.append(0, last_a)])
+        # Each group's ids of one tokenizer, then those of the other.
+        before_a, before_b = np.append(0, np.flatnonzero(cut_a) + 1), np.append(0, np.flatnonzero(cut_b) + 1)
+        written = np.empty(len(ids_a) + len(ids_b), object)
+        written[np.arange(len(ids_a)) + before_b[np.cumsum(cut_a) - cut_a]] = pair.written[ids_a, np.where(cut_a, 1, 0)]
+        written[np.arange(len(ids_b)) + before_a[np.cumsum(cut_b) - cut_b + 1]] = pair.written[ids_b, np.where(cut_b, 2, 0)]
+        parts, at = written.tolist(), np.append(0, last_a + last_b).tolist()
+        self.groups = ["".join(parts[i:j]) for i, j in zip(at, at[1:])]
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -141,7 +146,7 @@ def aligned_texts(texts: list[str | None], pair: TokenizerPair) -> dict[str, pa.
     codes = [[index.setdefault(w, len(index)) for w in WORD_END.split(text)] if text else [] for text in texts]
     words = AlignedWords(list(index), pair)
     codes = [c if words.same[c].all() else [] for c in codes]
-    groups = [";".join(map(words.groups.__getitem__, c)) for c in codes]
+    groups = ["".join(map(words.groups.__getitem__, c))[:-1] for c in codes]
     doc = np.repeat(np.arange(len(texts)), list(map(len, codes)))
     flat = np.fromiter(chain.from_iterable(codes), np.int64)
 

@@ -2,6 +2,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -64,10 +65,11 @@ def brute(texts):
 
 
 def test_common_ends():
-    assert common_ends([1, 3, 4, 9, 12], [2, 3, 9, 10, 12]) == [(1, 1), (3, 2), (4, 4)]
-    assert common_ends([1, 2], [3]) == [] == common_ends([], [])
-    odd, third = list(range(1, 900, 2)), list(range(0, 900, 3))
-    assert [odd[i] for i, _ in common_ends(odd, third)] == sorted(set(odd) & set(third))
+    rng = np.random.default_rng(2)
+    for size in (1, 5, 60, 900):
+        a, b = (np.unique(np.append(rng.integers(1, 1000, size), 1000)) for _ in range(2))
+        assert common_ends(a, b, np.array([len(a) - 1])).tolist() == np.isin(a, b).tolist()
+    assert len(common_ends(*[np.zeros(0, np.int64)] * 3)) == 0
 
 
 @pytest.mark.parametrize("frequent", [1 / 100_000, 1 / 50, 2])
