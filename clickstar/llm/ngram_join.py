@@ -74,9 +74,29 @@ def prefix_length(n: int) -> int:
     return n - -(-n * SIMILARITY // 100) + 1 if n else 0
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """A set of n-grams as bits, about as many as it has members."""
+    bits = np.zeros(1 << max(6, len(grams).bit_length()), np.uint8)
+    bits[grams & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def surely_apart() -> Column:
+    """Whether the sets of ``n_a, bits_a`` and ``n_b, bits_b`` can't be similar: each
+    bit that differs stands for an n-gram of its own that only one of them has."""
+
+    def halved(bits: str, other: str) -> Column:
+        half = F.expr(f"cast(size({bits}) / 2 as int)")
+        folded = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseOR(y))
+        return F.when(F.size(bits) > F.size(other), folded).otherwise(F.col(bits))
+
+    differing = F.zip_with(halved("bits_a", "bits_b"), halved("bits_b", "bits_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n) * (100 + SIMILARITY) > (100 - SIMILARITY) * (F.col("n_a") + F.col("n_b"))
+
+
 def prefixes(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, same`` (equal for equal sets), ``form`` (equal for
-    equal sizes and prefixes) and ``prefix``."""
+    equal sizes and prefixes), ``prefix`` and ``bits``."""
     levels = bucket_levels(docs)
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +109,11 @@ def prefixes(docs: DataFrame) -> DataFrame:
                 first.append(np.sort(rank)[:prefix_length(len(s))])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(digest, sets), pa.binary()),
-                 pa.array((digest(np.append(f, np.uint64(len(s)))) for f, s in zip(first, sets)), pa.binary()), list_array(first)],
-                ["doc_id", "n_shingles", "same", "form", "prefix"])
+                 pa.array((digest(np.append(f, np.uint64(len(s)))) for f, s in zip(first, sets)), pa.binary()), list_array(first),
+                 list_array(list(map(bitmap, sets)))],
+                ["doc_id", "n_shingles", "same", "form", "prefix", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(order, "doc_id long, n_shingles long, same binary, form binary, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(order, "doc_id long, n_shingles long, same binary, form binary, prefix array<long>, bits array<long>")
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -106,9 +127,12 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(whole, "doc_id long, grams array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose full sets are similar."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
+def verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose full sets are similar. Bitmaps exclude
+    most others, so that few full sets have to be moved."""
+    known = texts.select("doc_id", "n_shingles", "bits")
+    pairs = stored(pairs.distinct().join(known.toDF("a", "n_a", "bits_a"), "a").join(known.toDF("b", "n_b", "bits_b"), "b").where(
+        ~surely_apart()).select("a", "b"), "candidate-pairs")
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(full_sets(docs.join(ends, "doc_id", "left_semi")), "full-sets")
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
@@ -138,7 +162,7 @@ def first_links(texts: DataFrame, groups: DataFrame, lists: DataFrame, docs: Dat
     centre = lists.groupBy("gram").agg(F.min(F.struct("at", "head", "n")).alias("centre"))
     met = lists.join(centre, "gram").select("head", "n", "at", F.col("centre.head").alias("a"), F.col("centre.n").alias("m"), F.col("centre.at").alias("q"))
     between = met.where((F.col("head") != F.col("a")) & can_match("n", "at", "m", "q")).select("a", F.col("head").alias("b"))
-    return verified(inside.union(between), docs)
+    return verified(inside.union(between), texts, docs)
 
 
 def open_group_pairs(lists: DataFrame, spans: DataFrame) -> DataFrame:
@@ -171,7 +195,7 @@ def similar_documents(texts: DataFrame, docs: DataFrame) -> DataFrame:
         members.select(F.col("form").alias("other"), F.col("doc_id").alias("b"), F.col("component").alias("component_b")), "other")
     apart = expanded.where("component != component_b and (form != other or doc_id < b)").select(
         F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
-    return links.unionByName(verified(apart, docs))
+    return links.unionByName(verified(apart, texts, docs))
 
 
 def ngram_classes(docs: DataFrame) -> DataFrame:
@@ -185,7 +209,7 @@ def ngram_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     all_ = stored(prefixes(docs), "prefixes")
     known = all_.where("doc_id is not null and n_shingles > 0")
-    texts = stored(known.groupBy("same").agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "form", "prefix")]),
+    texts = stored(known.groupBy("same").agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "form", "prefix", "bits")]),
                    "distinct-texts")
     # The smallest different sets that can be similar have n and n + 1 n-grams.
     smallest = -(-SIMILARITY // (100 - SIMILARITY))
