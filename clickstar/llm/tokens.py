@@ -10,6 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+#: The tokenizer's results take many times the memory of the ids in them.
+AT_ONCE = 10_000
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
@@ -28,8 +32,11 @@ class WordEncoder:
     def _ids(self, words: list[str]) -> list[bytes]:
         known = self._known
         new = [w for w in words if w not in known]
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(new, encoded)}
+        fresh = {}
+        for start in range(0, len(new), AT_ONCE):
+            some = new[start:start + AT_ONCE]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            fresh |= {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(some, encoded)}
         if len(known) + len(fresh) <= self._max_words:
             known.update(fresh)
             return [known[w] for w in words]
