@@ -1,9 +1,9 @@
 """Removing lines that repeat an earlier line of the corpus.
 
 An exact set-similarity join over lines. A line's tokens are its five-word
-shingles, ordered by rarity; similar lines must share one of their rarest
-tokens, at a position and with a length that still allow the similarity. Lines
-with equal tokens are joined once, as one line.
+shingles, ordered by rarity; similar lines must share a few of their rarest
+tokens, the more the longer they are, at positions and with lengths that still
+allow the similarity. Lines with equal tokens are joined once, as one line.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from clickstar.llm.text_stats import let
 SIMILARITY = 75
 WIDTH = 5
 LEVELS = 1 << 14
+#: Similar lines must share one rare token more for each so many that they have.
+TOKENS_PER_MATCH = 16
 #: White space that separates words, other than a plain space and a line's end.
 _OTHER_SPACE = r"[\t\x0B\f\r]"
 
@@ -77,7 +79,12 @@ def keyed_lines(docs: DataFrame) -> DataFrame:
     n = F.size("tokens")
     return tokens.select(
         "doc_id", "at", F.struct(F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b")).alias("same"),
-        n.alias("n"), F.slice("tokens", 1, n - F.ceil(n * SIMILARITY / 100).cast("int") + 1).alias("prefix"))
+        n.alias("n"), F.slice("tokens", 1, n - F.ceil(n * SIMILARITY / 100).cast("int") + _matches(n)).alias("prefix"))
+
+
+def _matches(n: Column) -> Column:
+    """How many rare tokens a line of ``n`` tokens must share with a similar one."""
+    return F.floor(n / TOKENS_PER_MATCH).cast("int") + 1
 
 
 def line_tokens(docs: DataFrame) -> DataFrame:
@@ -89,18 +96,25 @@ def line_tokens(docs: DataFrame) -> DataFrame:
     return picked.select("one.line", line_shingles(F.col("one.body")).alias("tokens"))
 
 
-def _can_match(position: str, n: str, other_position: str, m: str) -> Column:
-    """Length filter, and positional filter for the first token two lines share:
-    with all later tokens in common they must reach the similarity."""
-    most = F.least(F.col(n) - F.col(position), F.col(m) - F.col(other_position))
-    enough = 100 * most >= SIMILARITY * (F.col(n) + F.col(m) - most)
-    return (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & enough
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs ``line, earlier`` that may be similar, from places where both have a
+    token: ``line, n, position, earlier, m, q``.
+
+    Similar lines have close lengths and share at least ``needed`` tokens. The
+    first ``k`` of those lie early enough in both lines for all others to follow;
+    pairs that share fewer than ``k`` tokens there are out."""
+    needed = F.ceil(SIMILARITY * (F.col("n") + F.col("m")) / (100 + SIMILARITY))
+    k = _matches(F.least("n", "m"))
+    early = F.least(F.col("n") - F.col("position"), F.col("m") - F.col("q")) + k > needed
+    close = 100 * F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
+    return met.where(close & early).groupBy("line", "earlier").agg(F.count(F.lit(1)).alias("shared"), F.first(k).alias("k")).where(
+        "shared >= k").select("line", "earlier")
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``line`` of each pair (``line``, ``earlier``) that is truly similar.
     Tokens are made again for the documents in question only."""
-    pairs = stored(pairs.distinct(), "line-pairs")
+    pairs = stored(pairs, "line-pairs")
     ends = pairs.select("line").union(pairs.select("earlier")).distinct()
     places = stored(distinct.join(ends, "line", "left_semi").select("line", "first.doc_id", "first.at"), "line-places")
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "line")).alias("wanted"))
@@ -122,12 +136,11 @@ def repeating_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     heads = stored(lists.groupBy("token").agg(F.min(F.struct("first", "line", "n", "position")).alias("head")), "list-heads")
     met = lists.join(heads, "token").where("line != head.line").select(
         "line", "n", "position", F.col("head.line").alias("earlier"), F.col("head.n").alias("m"), F.col("head.position").alias("q"))
-    settled = stored(_similar(met.where(_can_match("position", "n", "q", "m")).select("line", "earlier"), distinct, docs), "settled-lines")
+    settled = stored(_similar(_candidates(met), distinct, docs), "settled-lines")
     others = lists.select("token", F.col("first").alias("before"), F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("position").alias("q"))
-    open_ = lists.join(settled, "line", "left_anti").join(heads.select("token", F.col("head.line").alias("head")), "token")
-    met = open_.join(others, "token").where(
-        (F.col("before") < F.col("first")) & (F.col("earlier") != F.col("head")) & _can_match("position", "n", "q", "m"))
-    return settled.union(_similar(met.select("line", "earlier"), distinct, docs)).distinct()
+    open_ = lists.join(settled, "line", "left_anti")
+    met = open_.join(others, "token").where(F.col("before") < F.col("first"))
+    return settled.union(_similar(_candidates(met), distinct, docs)).distinct()
 
 
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
@@ -145,9 +158,9 @@ def repeated_line_numbers(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with two more columns: ``new_text`` and ``n_removed``, its lines
-    removed because at least 75% of the five-word shingles of theirs and an
-    earlier line's are shared.
+    """``row, new_text, n_removed``: each row of ``docs`` as a struct, its text
+    without repeated lines, and how many those are. A line repeats an earlier one
+    when at least 75% of the five-word shingles of both are shared.
 
     Lines are earlier by document id, then by place. Lines under five words stay,
     as do all lines of rows without an id. Rows that repeat an id count as one
@@ -156,11 +169,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     removed = stored(repeated_line_numbers(named), "removed-lines")
-    both = docs.join(removed.withColumnRenamed("removed", "removed_lines"), "doc_id", "left")
-    stay = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))
-    return both.withColumns({
-        "new_text": F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")),
-        "n_removed": F.coalesce(F.size("removed_lines"), F.lit(0))}).drop("removed_lines").select(*docs.columns, "new_text", "n_removed")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    both = whole.join(removed.select(F.col("doc_id").alias("id"), "removed"), "id", "left")
+    stay = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed", i))
+    return both.select("row", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(stay, "\n")).alias("new_text"),
+                       F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
 
 def deduplicated_lines(docs: DataFrame) -> DataFrame:
@@ -168,4 +181,4 @@ def deduplicated_lines(docs: DataFrame) -> DataFrame:
     of which no word is left go; documents that had none before stay."""
     cleaned = without_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("new_text").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
-    return cleaned.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    return cleaned.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

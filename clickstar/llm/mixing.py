@@ -128,6 +128,6 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it."""
     sized = stored(measured(docs).select("mix_size", "mix_source", "mix_hash"), "mix-sizes")
-    taken = with_copies(measured(docs), mixing_plan(sized, **options)).where("copies > 0")
-    columns = [F.col(c) for c in docs.columns]
-    return taken.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("mix_copy")).drop("mix_copy")
+    whole = measured(docs).select(F.struct(*docs.columns).alias("row"), "mix_size", "mix_source", "mix_hash")
+    taken = with_copies(whole, mixing_plan(sized, **options)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -85,7 +85,7 @@ def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text without lines that repeat an earlier one."""
-    return lines.without_repeated_lines(documents(spark, root)).select("doc_id", "n_removed", "new_text")
+    return lines.without_repeated_lines(documents(spark, root)).select("row.doc_id", "n_removed", "new_text")
 
 
 def run_ngram_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -3,15 +3,16 @@
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+CLASHING = ("row", "count", "target", "copies", "threshold", "source_size", "removed_lines", "n_removed", "new_text", "id", "links")
 
 
 @pytest.fixture(scope="session")
 def docs_of(spark):
-    """Documents from (doc_id, text[, lang[, source]]) rows; the made-up column
-    ``row`` and ``count`` clash with names that operators use themselves."""
+    """Documents from (doc_id, text[, lang[, source]]) rows; the made-up further
+    columns clash with names that operators use themselves."""
 
     def make(rows):
         full = [(*r, *[None] * (4 - len(r)), None) for r in rows]
-        return spark.createDataFrame(full, SCHEMA).selectExpr("*", "'x' as row", "'y' as count")
+        return spark.createDataFrame(full, SCHEMA).selectExpr("*", *[f"'x' as {c}" for c in CLASHING])
 
     return make

@@ -37,8 +37,8 @@ def corpus():
 def test_lines_match_brute_force(docs_of):
     rows = corpus()
     got = without_repeated_lines(docs_of(rows)).collect()
-    assert {r["doc_id"]: r["new_text"] or "" for r in got} == brute(rows)
-    assert any(r["n_removed"] for r in got) and all(r["text"] == dict(rows)[r["doc_id"]] for r in got)
+    assert {r["row"]["doc_id"]: r["new_text"] or "" for r in got} == brute(rows)
+    assert any(r["n_removed"] for r in got) and all(r["row"]["text"] == dict(rows)[r["row"]["doc_id"]] for r in got)
 
 
 def test_documents_without_words_left_go(docs_of):
