@@ -97,14 +97,13 @@ def identity_stitching(raw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
 
 def stitched_daily_users(raw: DataFrame, people: DataFrame) -> DataFrame:
-    """Distinct clients and distinct stitched people per exported day. Each
-    (day, client) pair is reduced before the join to the person labels."""
-    daily = raw.where(F.col("user_pseudo_id").isNotNull()).select(
-        parse_event_date(F.col("event_date")).alias("event_date"), "user_pseudo_id"
-    ).distinct()
+    """Distinct clients and distinct stitched people per exported day, 0 on days
+    whose events have no client. Each (day, client) pair is reduced before the join
+    to the person labels."""
+    daily = raw.select(parse_event_date(F.col("event_date")).alias("event_date"), "user_pseudo_id").distinct()
     joined = daily.join(people.select("user_pseudo_id", "person_key"), "user_pseudo_id", "left")
     return joined.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("clients"), F.count_distinct("person_key").alias("people")
+        F.count("user_pseudo_id").alias("clients"), F.count_distinct("person_key").alias("people")
     )
 
 
@@ -138,7 +137,7 @@ def weekly_retention(raw: DataFrame) -> DataFrame:
 
 def rolling_active_users(raw: DataFrame) -> DataFrame:
     """Clients active on the exported day, in the 7 days and in the 28 days
-    ending on it, for every exported day seen.
+    ending on it, for every exported day with a client.
 
     Each (client, active day) covers the days from itself up to the day before
     the client's next active day, capped at 27 days later; the covered ranges of
@@ -157,7 +156,7 @@ def rolling_active_users(raw: DataFrame) -> DataFrame:
         F.count_if(lag_days <= 6).cast("long").alias("active_7d"),
         F.count(F.lit(1)).alias("active_28d"),
     )
-    observed = raw.select(parse_event_date(F.col("event_date")).alias("event_date")).distinct()
+    observed = days.select(F.col("day").alias("event_date")).distinct()
     return observed.join(counts, "event_date", "left").select(
         "event_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("active_1d", "active_7d", "active_28d")]
     )

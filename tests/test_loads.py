@@ -173,3 +173,4 @@ def test_partitioned_rewrite_touches_only_changed_dates(spark, sf0001):
     assert stored.where(F.col("date") == F.lit(emptied_day)).count() == 0
     assert store.write_partitions(changed, "session_metrics_by_date", "date") == []
     _same(store.read("session_metrics_by_date").select(*changed.columns), changed)
+    sessions.unpersist()
