@@ -4,7 +4,11 @@ Each write goes to a new version directory; a table's current version is the
 newest directory whose write completed (Spark's committer leaves ``_SUCCESS``).
 Readers therefore never see a partly written table, a failed write leaves the
 previous version readable, and a plan may read a table while replacing it. Old
-versions are kept; retention is the operator's choice.
+versions are kept until :meth:`TableStore.drop_superseded`; those of earlier runs
+are left to the storage's own retention.
+
+A table that grows by :meth:`TableStore.append` keeps its rows in parts, which no
+later version rewrites; a version is then just the list of parts.
 
 Tables live under a root folder that every executor can reach. By default that
 is a folder inside the session's ``spark.checkpoint.dir``.
@@ -20,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
 
@@ -53,6 +58,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._written: set[str] = set()
 
     # -- file system -----------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -115,11 +121,25 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        layout = self.metadata(name).get("partitions")
+        metadata = self.metadata(name)
+        if "parts" in metadata:
+            return self._read_parts(name, list(metadata["parts"].values()))
+        layout = metadata.get("partitions")
         if layout is None:
             return self.spark.read.parquet(path)
         return self._read_partitions(layout["column"], layout["folders"])
 
+    def _read_parts(self, name: str, folders: list[str]) -> DataFrame:
+        """One scan over parts; filters on the partition column prune folders."""
+        schema = T.StructType.fromJson(self.metadata(name)["schema"])
+        base = f"{self.table_path(name)}/parts"
+        rows = self.spark.read.schema(schema.add("part", "string")).option("basePath", base)
+        return rows.parquet(*[f"{base}/{f}" for f in folders]).drop("part")
+
+    def read_part(self, name: str, part: str) -> DataFrame:
+        """The rows that one :meth:`append` added."""
+        return self._read_parts(name, [self.metadata(name)["parts"][part]])
+
     def _read_partitions(self, column: str, folders: dict[str, str]) -> DataFrame:
         """Union of one scan per version folder over the partitions it holds;
         each scan keeps partition pruning on ``column``."""
@@ -236,3 +256,35 @@ class TableStore:
         writer.parquet(path)
         self._write_text(f"{path}/_COMMITTED", json.dumps(metadata or {}))
         return path
+
+    def _next_version(self, name: str) -> str:
+        versions = [v for v in self._list_dirs(self.table_path(name)) if v.startswith(_VERSION_PREFIX)]
+        seq = 1 + max((int(v[1:].split("-")[0]) for v in versions), default=0)
+        return f"{self.table_path(name)}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
+
+    def append(self, df: DataFrame, name: str, part: str, partition_by: str) -> bool:
+        """Add ``df`` to ``name`` as the part named ``part``, in folders by
+        ``partition_by``. Files of earlier parts stay as they are. A part that the
+        table has is not added again (returns False). The part belongs to the table
+        only once its last file and the new list of parts are written, so an append
+        that was stopped can simply be repeated."""
+        metadata = self.metadata(name)
+        parts = metadata.get("parts", {})
+        if part in parts:
+            return False
+        folder = f"part={part}-{uuid.uuid4().hex[:8]}"
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{self.table_path(name)}/parts/{folder}")
+        version = self._next_version(name)
+        self._write_text(f"{version}/_COMMITTED", json.dumps({"parts": {**parts, part: folder}, "schema": df.schema.jsonValue()}))
+        self._written.add(version)
+        return True
+
+    def drop_superseded(self, name: str) -> list[str]:
+        """Delete the versions of ``name`` that this store object wrote and that are
+        no longer current. Parts are never deleted."""
+        current = self.current_path(name)
+        old = sorted(v for v in self._written if v.startswith(f"{self.table_path(name)}/") and v != current)
+        for version in old:
+            self._fs.delete(self._Path(version), True)
+            self._written.discard(version)
+        return old
