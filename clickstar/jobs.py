@@ -18,6 +18,8 @@ from clickstar.operators import (
     deliveries,
     dimensions,
     engagement,
+    headline,
+    journeys,
     marts,
     propensity,
     quality,
@@ -26,7 +28,7 @@ from clickstar.operators import (
     traffic,
 )
 from clickstar.operators import sessions as sessions_ops
-from clickstar.plans import build, incremental
+from clickstar.plans import build, event_table, incremental
 from clickstar.sources import event_lines
 from clickstar.sources import events as sources
 from clickstar.sources.tables import TableStore, shared_root
@@ -289,8 +291,16 @@ def run_ingest_event_lines(spark: SparkSession, root: str) -> DataFrame:
     store = new_store(spark)
     good, bad = event_lines.parse_event_lines(feed(spark, root))
     store.write(bad, "event_lines_quarantine")
-    store.write(good, "events_intraday")
-    return event_lines.flat_good_lines(store.read("events_intraday"))
+    event_table.append_delivery(store, good, FEED_TABLE)
+    return event_lines.flat_good_lines(good)
+
+
+def run_append_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark)
+    good, bad = event_lines.parse_event_lines(feed(spark, root))
+    store.write(bad, "event_lines_quarantine")
+    return event_table.append_deliveries(
+        store, {EXPORT_TABLE: export(spark, root), NEXT_DELIVERY_TABLE: late_delivery(spark, root), FEED_TABLE: good})
 
 
 # -- analyses ----------------------------------------------------------------
@@ -298,6 +308,22 @@ def run_total_sessions(spark: SparkSession, root: str) -> DataFrame:
     return reports.total_sessions(run_session_metrics(spark, root))
 
 
+def run_headline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return headline.headline_metrics(export(spark, root), run_session_metrics(spark, root))
+
+
+def run_session_table_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return headline.session_table_coverage(export(spark, root))
+
+
+def run_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.revenue_attribution(export(spark, root))
+
+
+def run_page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.page_transitions(export(spark, root))
+
+
 def run_traffic_attribution(spark: SparkSession, root: str) -> DataFrame:
     return traffic.traffic_attribution(export(spark, root))
 
