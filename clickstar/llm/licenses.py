@@ -1,11 +1,11 @@
 """License scans.
 
-Known license notices are templates. A text block matches a template when it
-contains most of the template's words. A block is a line and, since notices wrap
-over line ends, as many words after it as the rest of the notice may take. As in
-any exact set-similarity join, words are ordered by their frequency in the whole
-corpus: a block that lacks the rarest few words of a template can't match it and
-isn't compared.
+Known license notices are templates. A text matches a template when as many words
+in a row as the template has contain most of its words. Texts are searched in
+blocks: a line and, since notices wrap over line ends, as many words after it as
+the rest of a notice may take. As in any exact set-similarity join, words are
+ordered by their frequency in the whole corpus: a block that lacks the rarest few
+words of a template can't match it and isn't compared.
 """
 
 from __future__ import annotations
@@ -68,27 +68,29 @@ def word_frequencies(docs: DataFrame, vocabulary: list[str], text_col: str = "te
 
 
 def containments(text: Column, templates: dict[str, str], frequency: dict[str, int], threshold: float) -> Column:
-    """An array with, for each template, the largest share of its words that one
-    block of the text contains; 0 where that is below the threshold."""
+    """An array with, for each template, the largest share of its words that as
+    many words in a row contain as the template has; 0 where that is below the threshold."""
     sets, prefixes = [], set()
     for name in templates:
         own = sorted(words(templates[name]), key=lambda w: (frequency[w], w))
         need = math.ceil(threshold * len(own))
-        sets.append((own, need, len(all_words(templates[name])) - 1))
+        sets.append((own, need, len(all_words(templates[name]))))
         prefixes |= set(own[:len(own) - need + 1])
 
-    def best(blocks: Column, own: list[str], need: int, further: int) -> Column:
+    def best(blocks: Column, own: list[str], need: int, length: int) -> Column:
         prefix = F.array(*map(F.lit, own[:len(own) - need + 1]))
         whole = F.array(*map(F.lit, own))
-        reached = F.transform(blocks, lambda b: F.slice(b["words"], 1, b["on_line"] + further))
-        # Length filter, prefix filter, then the exact overlap.
+        reached = F.transform(blocks, lambda b: F.slice(b["words"], 1, b["on_line"] + length - 1))
+        # Length filter, prefix filter, then the exact overlap from each of the template's words on.
         close = F.filter(reached, lambda b: (F.size(b) >= need) & F.arrays_overlap(b, prefix))
-        shared = F.array_max(F.transform(close, lambda b: F.size(F.array_intersect(b, whole))))
+        overlap = lambda b, i: F.size(F.array_intersect(F.slice(b, i + 1, length), whole))
+        shared = F.array_max(F.transform(close, lambda b: F.array_max(
+            F.transform(b, lambda w, i: F.when(F.array_contains(whole, w), overlap(b, i))))))
         return F.when(shared >= need, shared / len(own)).otherwise(0.0)
 
     any_prefix = _is_any(sorted(prefixes))
     # Each line that has a word, and what the longest template may reach beyond it.
-    longest = max((further for _, _, further in sets), default=0)
+    longest = max((length - 1 for _, _, length in sets), default=0)
     block = rf"(?dm)^(?=[^\n]*?{WORD})(?=([^\n]*+(?:{GAP}++{WORD}){{0,{longest}}}))"
     some = F.when(text.rlike(any_prefix), text)
     close = F.filter(F.regexp_extract_all(some, F.lit(block), F.lit(1)), lambda b: b.rlike(any_prefix))
@@ -103,8 +105,8 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None, thres
 
     ``n_words``; ``n_base`` places of the fixed phrases, the first and last with
     their word number (``first_word``, ``last_word``, else null) and their
-    ``base_labels``; ``labels`` also has those of all templates that a
-    block contains to at least ``threshold``. ``score`` is the best containment, 1 for a
+    ``base_labels``; ``labels`` also has those of all templates
+    that it contains to at least ``threshold``. ``score`` is the best containment, 1 for a
     phrase and 0 without a label. A null text counts as empty; repeated rows are
     scanned each.
     """

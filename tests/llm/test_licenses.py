@@ -1,5 +1,4 @@
 import re
-from itertools import accumulate
 
 from clickstar.llm.licenses import TEMPLATES, all_words, license_scan, words
 
@@ -27,10 +26,11 @@ def brute(text, threshold=0.87):
     places = sorted((i, label) for p, label in PHRASES.items() for i in range(len(found))
                     if found[i:i + len(p.split())] == p.split())
     base = {label for _, label in places}
-    lines = [split(line) for line in (text or "").split("\n")]
-    ends = list(accumulate(map(len, lines)))
-    close = {name: max(len(set(line + found[end:end + len(all_words(t)) - 1]) & set(words(t))) / len(words(t))
-                       for line, end in zip(lines, ends)) for name, t in TEMPLATES.items()}
+    close = {}
+    for name, t in TEMPLATES.items():
+        own, length = set(words(t)), len(all_words(t))
+        near = [i for i, w in enumerate(found) if w in own]
+        close[name] = max((len(set(found[i:i + length]) & own) / len(own) for i in near), default=0)
     more = {name: c for name, c in close.items() if c >= threshold}
     return (len(found), len(places), places[0][0] if places else None, places[-1][0] if places else None,
             ",".join(sorted(base)), ",".join(sorted(base | set(more))), 1.0 if places else max(more.values(), default=0.0))
@@ -41,6 +41,12 @@ def test_scan_matches_brute_force(docs_of):
     assert got == {i: brute(t) for i, t in enumerate(TEXTS)}
 
 
+def test_scattered_words_are_no_notice(docs_of):
+    texts = [(" far" * 400).join(t.split()) for t in TEMPLATES.values()]
+    got = license_scan(docs_of(list(enumerate(texts)))).select("labels", "score").distinct().collect()
+    assert [tuple(r) for r in got] == [("", 0.0)]
+
+
 def test_notices_that_wrap_over_line_ends(docs_of):
     got = license_scan(docs_of(list(enumerate(WRAPPED.values())))).collect()
     assert {r["doc_id"]: r["labels"] for r in got} == dict(enumerate(WRAPPED))
