@@ -82,24 +82,30 @@ def _total(bins: list[str]) -> Column:
     return F.greatest(F.expr(" + ".join(bins)), F.lit(1))
 
 
-def language_references(counts: DataFrame, min_words: int, min_share: float = 0.01) -> list[Row]:
-    """Mean histograms of each language that holds at least ``min_share`` of the
-    documents that are long enough: at most ``1 / min_share`` rows. Each document
-    counts alike, however long it is."""
+def language_references(counts: DataFrame, min_words: int) -> list[Row]:
+    """Mean histograms of every language that has a document of ``min_words``: ten
+    numbers a language. Each document counts alike, however long it is."""
     long_enough = counts.where(F.col("lang").isNotNull() & (F.col("n_words") >= min_words))
     means = [F.avg(F.col(b) / _total(bins)).alias(b) for bins in (CHAR_BINS, WORD_BINS) for b in bins]
-    per_language = long_enough.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"), *means)
-    return per_language.where(F.col("docs") >= min_share * long_enough.count()).collect()
+    return long_enough.groupBy("lang").agg(*means).collect()
 
 
-def distance(bins: list[str], reference: Row) -> Column:
+def distance(bins: list[str], reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of a document's bins to a reference's."""
     shares = F.array(*[F.col(b) / _total(bins) for b in bins])
     term = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    terms = F.zip_with(shares, F.array(*[F.lit(float(reference[b])) for b in bins]), lambda p, q: term(p, q) + term(q, p))
+    terms = F.zip_with(shares, reference, lambda p, q: term(p, q) + term(q, p))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
+def nearest_reference(references: list[Row], max_chars: float, max_words: float) -> Column:
+    """The smallest distance to any language, as a share of what is allowed."""
+    histogram = lambda row, bins: F.array(*[F.lit(float(row[b])) for b in bins])
+    known = F.array(*[F.struct(histogram(r, CHAR_BINS).alias("chars"), histogram(r, WORD_BINS).alias("words")) for r in references])
+    return F.array_min(F.transform(known, lambda r: F.greatest(
+        distance(CHAR_BINS, r["chars"]) / max_chars, distance(WORD_BINS, r["words"]) / max_words)))
+
+
 def quality_verdicts(docs: DataFrame, min_words: int = 50, max_chars: float = 0.25, max_words: float = 0.45) -> DataFrame:
     """One row per document: ``doc_id``, its counts, ``base_failed``,
     ``divergence`` and ``kept``.
@@ -112,8 +118,7 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_chars: float = 0.
     """
     counts = stored(measure(docs), "quality-counts")
     references = language_references(counts, min_words)
-    nearest = [F.greatest(distance(CHAR_BINS, r) / max_chars, distance(WORD_BINS, r) / max_words) for r in references]
-    judged = F.when(F.col("n_words") >= min_words, F.array_min(F.array(*nearest))) if nearest else F.lit(None)
+    judged = F.when(F.col("n_words") >= min_words, nearest_reference(references, max_chars, max_words)) if references else F.lit(None)
     longs = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     out = counts.select("doc_id", *[F.col(c).cast("long") for c in longs], failed.alias("base_failed"),

@@ -1,7 +1,9 @@
+import math
 import re
 
 import pytest
 
+from clickstar.llm import quality_rules
 from clickstar.llm.quality_rules import quality_verdicts
 
 PROSE = "the cat of the house and a dog that was with it for %d days, as is on the %s of October"
@@ -46,5 +48,28 @@ def test_only_odd_text_is_rejected(verdicts):
     assert not kept & {100, 101, 104, 106, 107}
 
 
+def test_small_languages_have_a_reference(docs_of):
+    finnish = "Talvella järven jää kantaa jo hyvin, ja lapset luistelevat sillä iltaan asti, kun aurinko laskee metsän taakse number%d. "
+    rows = [(i, " ".join(PROSE % (i, k * "x") for k in range(4)), "en") for i in range(600)]
+    rows += [(1000 + i, " ".join(finnish % (9 * i + k) + "sana%d" % (i * k) for k in range(4)), "fi") for i in range(5)]
+    verdicts = {r["doc_id"]: r for r in quality_verdicts(docs_of(rows)).where("doc_id >= 1000").collect()}
+    assert all(r["divergence"] < 0.5 for r in verdicts.values()) and len(verdicts) == 5
+
+
+def js_distance(p, q):
+    """Jensen-Shannon distance by its definition."""
+    middle = [(a + b) / 2 for a, b in zip(p, q)]
+    apart = lambda x: sum(a * math.log2(a / m) for a, m in zip(x, middle) if a)
+    return math.sqrt((apart(p) + apart(q)) / 2)
+
+
+def test_distance_matches_its_definition(spark):
+    rows = [((3, 1, 0, 0, 6), (0.2, 0.2, 0.2, 0.2, 0.2)), ((1, 0, 0, 0, 0), (0.0, 1.0, 0.0, 0.0, 0.0)), ((1, 1, 2, 0, 0), (0.25, 0.25, 0.5, 0.0, 0.0))]
+    bins = quality_rules.CHAR_BINS
+    df = spark.createDataFrame([(*counts, list(reference)) for counts, reference in rows], [*bins, "reference"])
+    got = [r[0] for r in df.select(quality_rules.distance(bins, df["reference"])).collect()]
+    assert got == pytest.approx([js_distance([c / sum(p) for c in p], q) for p, q in rows], abs=1e-7)
+
+
 def test_empty_table(docs_of):
     assert quality_verdicts(docs_of([])).count() == 0
