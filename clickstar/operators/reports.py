@@ -62,9 +62,14 @@ LOCATION_LEVELS = {"all": [], "country": ["geo_country"], "city": ["geo_country"
 def star_rollup(sessions: DataFrame, dim_date: DataFrame, dim_device: DataFrame) -> DataFrame:
     """Additive session measures at every combination of calendar (year, month,
     date), device (all, description) and location (all, country, city) levels:
-    one grouping-sets aggregation, levels named from the grouping id."""
+    one grouping-sets aggregation, levels named from the grouping id. Sessions are
+    summed to the finest level first, so only those groups are copied per level."""
+    finest = sessions.groupBy("date", "device_category", "geo_country", "geo_region", "geo_city").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(m).alias(m) for m in ("total_events", "total_purchases", "total_revenue", "session_duration_seconds")],
+    )
     cal = dim_date.select(F.col("date").alias("_cal_date"), "year", "year_month", F.col("date").alias("cal_day"))
-    s = sessions.join(F.broadcast(cal), sessions["date"] == cal["_cal_date"], "left").drop("date", "_cal_date")
+    s = finest.join(F.broadcast(cal), finest["date"] == cal["_cal_date"], "left").drop("date", "_cal_date")
     s = with_device(s.withColumnRenamed("cal_day", "date"), dim_device)
     dims = ["year", "year_month", "date", "device_description", "geo_country", "geo_region", "geo_city"]
     sets = []
@@ -78,7 +83,7 @@ def star_rollup(sessions: DataFrame, dim_date: DataFrame, dim_device: DataFrame)
                 labels.append((gid, cl, dl, ll))
     agg = s.groupingSets(sets, *dims).agg(
         F.grouping_id(*dims).alias("_gid"),
-        F.count(F.lit(1)).alias("sessions"),
+        F.sum("sessions").alias("sessions"),
         F.sum("total_events").alias("total_events"),
         F.sum("total_purchases").alias("total_purchases"),
         F.sum("total_revenue").alias("total_revenue"),
