@@ -2,12 +2,14 @@
 
     python -m clickstar build   --export s3://bucket/export --warehouse s3://bucket/stars
     python -m clickstar refresh --export ... --delivery s3://bucket/next --warehouse ...
+    python -m clickstar erase   --requests s3://bucket/requests --warehouse ...
     python -m clickstar report  --warehouse ...
 
 (or ``spark-submit clickstar/__main__.py build ...`` with the package on the
 Python path). The session comes from the environment's Spark configuration.
 
-``--export`` and ``--delivery`` name Parquet shards of the nested export (a file
+``erase`` works on the event table that deliveries are appended to
+(``clickstar.plans.event_table``). ``--export`` and ``--delivery`` name Parquet shards of the nested export (a file
 or a folder; ``--pattern`` selects shard files). Tables are stored as versioned
 folders under ``--warehouse``, which every executor must reach.
 """
@@ -20,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from clickstar.plans import build
+from clickstar.plans import build, erasure
 from clickstar.sources import TableStore, read_deliveries, read_events
 
 
@@ -34,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--warehouse", required=True, help="shared folder for stored tables")
         if name == "refresh":
             p.add_argument("--delivery", required=True, action="append", help="newly delivered shards")
+    era = sub.add_parser("erase")
+    era.add_argument("--requests", required=True, help="Parquet with a column user_id: who asked to be erased")
+    era.add_argument("--warehouse", required=True)
     rep = sub.add_parser("report")
     rep.add_argument("--warehouse", required=True)
     args = parser.parse_args(argv)
@@ -45,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         everything = read_deliveries(spark, [args.export, *args.delivery], pattern=args.pattern)
         build.daily_refresh(everything, store, as_of=dt.datetime.now(dt.timezone.utc)).show(truncate=False)
+    elif args.command == "erase":
+        erasure.erase_users(store, spark.read.parquet(args.requests)).orderBy("event_date").show(1000, truncate=False)
+        for path in erasure.left_behind(store):
+            print("written by an earlier run, to be deleted from storage:", path)
     store.read("quality_report").where("NOT passed").show(100, truncate=False)
     return 0
 

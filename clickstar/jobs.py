@@ -404,6 +404,14 @@ def run_session_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
     return engagement.session_gap_histogram(export(spark, root))
 
 
+def run_engaged_session_definition(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.engaged_session_definition(keyed_export(spark, root))
+
+
+def run_user_ltv_by_first_channel(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.user_ltv_by_first_channel(export(spark, root))
+
+
 def run_page_views_per_session(spark: SparkSession, root: str) -> DataFrame:
     return reports.page_views_per_session(keyed_export(spark, root))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from clickstar.functions import first_param, first_param_text, utc_day_from_micros
 from clickstar.operators.sessions import CLIENT_SESSION, engaged_flag, previous_instants
-from clickstar.schema import PAGE_VIEW, PURCHASE
+from clickstar.operators.staging import attach_session_keys
+from clickstar.schema import PAGE_VIEW, PURCHASE, RAW_COLUMNS
 
 ENGAGEMENT_KEY = "engagement_time_msec"
 PERCENT_SCROLLED_KEY = "percent_scrolled"
@@ -232,3 +233,65 @@ def session_gap_histogram(raw: DataFrame, bins: tuple[int, ...] = GAP_BIN_SECOND
         (F.col("gaps") / total).alias("share"),
         (F.sum("gaps").over(longer) / total).alias("share_at_least"),
     )
+
+
+#: Engaged time, in milliseconds, from which a session counts as engaged by itself.
+ENGAGED_MSEC = 10_000
+VIEWS = (PAGE_VIEW, "screen_view")
+
+
+def engaged_session_definition(keyed: DataFrame) -> DataFrame:
+    """How far the exported engagement flag agrees with the usual rule.
+
+    Per (UTC day of session start, platform): sessions, and how many of them are
+    flagged as engaged, were engaged for 10 seconds, viewed two pages or screens, or
+    bought something, and how many did any of these. An event that is repeated in
+    all columns counts once."""
+    rows = _session_rows(keyed).select(*RAW_COLUMNS, "ga_session_id").distinct()
+    sessions = rows.groupBy(*CLIENT_SESSION).agg(
+        utc_day_from_micros(F.min("event_timestamp")).alias("start_date"),
+        F.min("platform").alias("platform"),
+        F.max(engaged_flag()).alias("flagged"),
+        (F.coalesce(F.sum(first_param("event_params", ENGAGEMENT_KEY)["value"]["int_value"]), F.lit(0)) >= ENGAGED_MSEC).alias("timed"),
+        (F.count_if(F.col("event_name").isin(*VIEWS)) >= 2).alias("viewed"),
+        (F.count_if(F.col("event_name") == PURCHASE) > 0).alias("converted"),
+    )
+    signs = ["flagged", "timed", "viewed", "converted"]
+    return sessions.withColumn("engaged", F.greatest(*signs)).groupBy("start_date", "platform").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(s).alias(f"{s}_sessions") for s in [*signs, "engaged"]])
+
+
+#: Channel of a session by its medium alone.
+MEDIUM_CHANNELS = {"organic": "Organic Search", "cpc": "Paid Search", "ppc": "Paid Search", "email": "Email",
+                   "referral": "Referral", "social": "Organic Social", "(none)": "Direct"}
+
+
+def user_ltv_by_first_channel(raw: DataFrame) -> DataFrame:
+    """Clients, buyers and lifetime purchase revenue by the channel that brought each
+    client's first session.
+
+    Source and medium are each the first that the session has, compared in lower
+    case; at one instant the smallest. Clients without a session are Unassigned.
+    Purchases repeated in all columns count once."""
+    named = raw.where(F.col("user_pseudo_id").isNotNull())
+    values = [F.lower(F.trim(first_param_text("event_params", k))).alias(k) for k in ("source", "medium")]
+    keyed = attach_session_keys(named, named.select("user_pseudo_id", "event_timestamp", *values))
+
+    def first(value: str) -> F.Column:
+        return F.min(F.when(F.col(value).isNotNull(), F.struct("event_timestamp", value)))[value].alias(value)
+
+    # Sessions go first; what a client did outside any of them comes last.
+    sessions = keyed.groupBy(*CLIENT_SESSION).agg(F.min("event_timestamp").alias("start"), first("source"), first("medium"))
+    order = F.struct(F.col("ga_session_id").isNull().alias("none"), "start", "ga_session_id", "source", "medium")
+    clients = sessions.groupBy("user_pseudo_id").agg(F.min(order).alias("first"))
+    channel = F.when(F.col("first.none"), "Unassigned")
+    for medium, group in MEDIUM_CHANNELS.items():
+        channel = channel.when(F.col("first.medium") == medium, group)
+    channel = channel.when(F.col("first.source").isin(*DIRECT_SOURCES), "Direct").otherwise("Unassigned")
+    bought = named.where(F.col("event_name") == PURCHASE).select(*RAW_COLUMNS).distinct().groupBy("user_pseudo_id").agg(
+        F.coalesce(F.sum("event_value_in_usd"), F.lit(0.0)).alias("spent"))
+    return clients.join(bought, "user_pseudo_id", "left").groupBy(channel.alias("channel_group")).agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count("spent").alias("buyers"),
+        F.coalesce(F.sum("spent"), F.lit(0.0)).alias("revenue"),
+    ).withColumn("revenue_per_client", F.col("revenue") / F.col("clients"))

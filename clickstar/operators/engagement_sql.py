@@ -3,6 +3,7 @@ their definitions over the export table ``web_events``; tests compare each
 Spark query with its statement."""
 
 from clickstar.operators.analysis_sql import _first, _first_text, over_keyed
+from clickstar.operators.journeys_sql import KEYED
 
 SESSION_ENGAGEMENT_SQL = over_keyed(f"""
 , per_session AS (
@@ -72,3 +73,41 @@ SELECT lower_seconds::BIGINT AS lower_seconds,
        SUM(gaps) OVER (ORDER BY lower_seconds DESC) / SUM(gaps) OVER () AS share_at_least
 FROM counts
 """
+
+ENGAGED_SESSION_DEFINITION_SQL = f"""
+WITH {KEYED},
+events AS (SELECT DISTINCT * FROM keyed WHERE user_pseudo_id IS NOT NULL AND id IS NOT NULL),
+sessions AS (
+  SELECT make_timestamp(min(event_timestamp))::DATE AS start_date, min(platform) AS platform,
+         bool_or(len(list_filter(event_params, lambda p: p.key = 'session_engaged'
+                 AND (p.value.string_value IS NOT DISTINCT FROM '1' OR p.value.int_value IS NOT DISTINCT FROM 1))) > 0) AS flagged,
+         coalesce(sum({_first('engagement_time_msec')}.value.int_value), 0) >= 10000 AS timed,
+         count(*) FILTER (event_name IN ('page_view', 'screen_view')) >= 2 AS viewed,
+         count(*) FILTER (event_name = 'purchase') > 0 AS converted
+  FROM events GROUP BY user_pseudo_id, id)
+SELECT start_date, platform, count(*) AS sessions, count(*) FILTER (flagged) AS flagged_sessions, count(*) FILTER (timed) AS timed_sessions,
+       count(*) FILTER (viewed) AS viewed_sessions, count(*) FILTER (converted) AS converted_sessions,
+       count(*) FILTER (flagged OR timed OR viewed OR converted) AS engaged_sessions
+FROM sessions GROUP BY ALL
+"""
+
+USER_LTV_BY_FIRST_CHANNEL_SQL = f"""
+WITH {KEYED},
+named AS (
+  SELECT user_pseudo_id AS client, event_timestamp AS t, id,
+         lower(trim({_first_text('source')})) AS source, lower(trim({_first_text('medium')})) AS medium
+  FROM keyed WHERE user_pseudo_id IS NOT NULL),
+firsts AS (SELECT DISTINCT ON (client) client, id FROM named WHERE id IS NOT NULL ORDER BY client, t, id),
+sources AS (SELECT DISTINCT ON (client) client, source FROM named JOIN firsts USING (client, id) WHERE source IS NOT NULL ORDER BY client, t, source),
+mediums AS (SELECT DISTINCT ON (client) client, medium FROM named JOIN firsts USING (client, id) WHERE medium IS NOT NULL ORDER BY client, t, medium),
+bought AS (
+  SELECT user_pseudo_id AS client, coalesce(sum(event_value_in_usd), 0) AS spent
+  FROM (SELECT DISTINCT * FROM web_events WHERE event_name = 'purchase') GROUP BY 1),
+clients AS (
+  SELECT CASE WHEN medium = 'organic' THEN 'Organic Search' WHEN medium IN ('cpc', 'ppc') THEN 'Paid Search' WHEN medium = 'email' THEN 'Email'
+              WHEN medium = 'referral' THEN 'Referral' WHEN medium = 'social' THEN 'Organic Social'
+              WHEN medium = '(none)' OR source = '(direct)' THEN 'Direct' ELSE 'Unassigned' END AS channel_group, spent
+  FROM (SELECT DISTINCT client FROM named) LEFT JOIN sources USING (client) LEFT JOIN mediums USING (client) LEFT JOIN bought USING (client))
+SELECT channel_group, count(*) AS clients, count(spent) AS buyers, coalesce(sum(spent), 0) AS revenue, coalesce(sum(spent), 0) / count(*) AS revenue_per_client
+FROM clients GROUP BY 1
+"""

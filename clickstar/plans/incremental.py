@@ -68,17 +68,36 @@ def upsert(existing: DataFrame, batch: DataFrame, key: str | Sequence[str] = "ga
     return existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
 
 
+def store_sessions(sessions: DataFrame, store: TableStore, target: str, metadata: dict | None = None) -> None:
+    """Store a whole session table, in one folder per date."""
+    store.replace_partitions(sessions.select(*SESSION_COLUMNS), target, "date", None, metadata=metadata)
+
+
+def merge_sessions(batch: DataFrame, ids: DataFrame, store: TableStore, target: str, metadata: dict | None = None) -> None:
+    """Take the sessions ``ids`` out of the target and put ``batch`` in. Only the
+    dates that lose or gain a session are read whole and written; the files of all
+    other dates stay. ``batch`` and ``ids`` are read twice, so pass stored tables."""
+    existing = store.read(target)
+    if not store.is_partitioned(target):
+        store_sessions(existing.join(ids, "ga_session_id", "left_anti").unionByName(batch), store, target, metadata)
+        return
+    leaving = existing.select("ga_session_id", "date").join(ids, "ga_session_id", "left_semi").select("date")
+    dates = [r[0] for r in leaving.union(batch.select("date")).distinct().collect()]  # days, so few
+    merged = existing.join(ids, "ga_session_id", "left_anti").unionByName(batch).select(*SESSION_COLUMNS)
+    store.replace_partitions(merged, target, "date", dates, metadata=metadata)
+
+
 def load_sessions(raw: DataFrame, store: TableStore, target: str = TARGET, metadata: dict | None = None) -> DataFrame:
     """The cursor load. Without a stored target, build it from all of ``raw``;
     otherwise aggregate the rows past the stored mark (validity is judged within
     that batch) and merge them by session id."""
     if not store.exists(target):
-        store.write(marts.session_metrics(raw), target, metadata=metadata)
-        return store.read(target)
-    existing = store.read(target)
-    batch = marts.session_metrics(past_mark(raw, high_water_mark(existing)))
-    store.write(upsert(existing, batch).select(*SESSION_COLUMNS), target, metadata=metadata)
-    return store.read(target)
+        store_sessions(marts.session_metrics(raw), store, target, metadata)
+        return store.read(target).select(*SESSION_COLUMNS)
+    store.write(marts.session_metrics(past_mark(raw, high_water_mark(store.read(target)))), f"{target}_batch")
+    batch = store.read(f"{target}_batch")
+    merge_sessions(batch, batch.select("ga_session_id"), store, target, metadata)
+    return store.read(target).select(*SESSION_COLUMNS)
 
 
 def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET) -> DataFrame:
@@ -94,11 +113,10 @@ def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET
         upto = raw.where(F.col("event_date") <= F.lit(shard))
         if not store.exists(target):
             first = raw.where(F.col("event_date") == F.lit(shard))
-            store.write(marts.session_metrics(first), target,
-                        metadata={"shard": shard})
+            store_sessions(marts.session_metrics(first), store, target, {"shard": shard})
         else:
             load_sessions(upto, store, target, metadata={"shard": shard})
-    return store.read(target)
+    return store.read(target).select(*SESSION_COLUMNS)
 
 
 # -- exact refresh ----------------------------------------------------------
@@ -156,21 +174,19 @@ def refresh_sessions(history: DataFrame | None, batch: DataFrame, delivery: str,
     skipped, so re-running it changes nothing."""
     applied = store.metadata(target).get("deliveries", []) if store.exists(target) else []
     if delivery in applied:
-        return store.read(target)
+        return store.read(target).select(*SESSION_COLUMNS)
     meta = {"deliveries": applied + [delivery], **(extra_metadata or {})}
     if history is None or not store.exists(target):
         all_raw = batch if history is None else history.unionByName(batch)
-        store.write(marts.session_metrics(all_raw), target, metadata=meta)
-        return store.read(target)
-    all_raw = history.unionByName(batch)
-    # The affected ids are read twice (recompute and removal); storing them once
-    # cuts their lineage, which scans both deliveries several times.
+        store_sessions(marts.session_metrics(all_raw), store, target, meta)
+        return store.read(target).select(*SESSION_COLUMNS)
+    # Both are read more than once; storing them cuts their lineage, which scans
+    # both deliveries several times.
     store.write(affected_session_ids(history, batch), f"{target}_affected_ids")
     ids = store.read(f"{target}_affected_ids")
-    recomputed = sessions_for_ids(all_raw, ids)
-    kept = store.read(target).join(ids, "ga_session_id", "left_anti")
-    store.write(kept.unionByName(recomputed).select(*SESSION_COLUMNS), target, metadata=meta)
-    return store.read(target)
+    store.write(sessions_for_ids(history.unionByName(batch), ids), f"{target}_batch")
+    merge_sessions(store.read(f"{target}_batch"), ids, store, target, meta)
+    return store.read(target).select(*SESSION_COLUMNS)
 
 
 def write_partitioned_sessions(sessions: DataFrame, store: TableStore, name: str = "session_metrics_by_date") -> DataFrame:

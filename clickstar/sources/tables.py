@@ -7,8 +7,9 @@ previous version readable, and a plan may read a table while replacing it. Old
 versions are kept until :meth:`TableStore.drop_superseded`; those of earlier runs
 are left to the storage's own retention.
 
-A table that grows by :meth:`TableStore.append` keeps its rows in parts, which no
-later version rewrites; a version is then just the list of parts.
+A partitioned table keeps its rows in part folders, one for each append or
+replacement, and a version is just the list of the folders that count. So a write
+leaves the files of all partitions alone that it doesn't replace.
 
 Tables live under a root folder that every executor can reach. By default that
 is a folder inside the session's ``spark.checkpoint.dir``.
@@ -22,11 +23,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
+#: The folder that Spark gives to rows whose partition column is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_root(spark: SparkSession, name: str = "clickstar") -> str:
@@ -59,6 +62,7 @@ class TableStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
         self._written: set[str] = set()
+        self._made_parts: set[tuple[str, str]] = set()
 
     # -- file system -----------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -122,39 +126,29 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
         metadata = self.metadata(name)
-        if "parts" in metadata:
-            return self._read_parts(name, list(metadata["parts"].values()))
-        layout = metadata.get("partitions")
-        if layout is None:
-            return self.spark.read.parquet(path)
-        return self._read_partitions(layout["column"], layout["folders"])
-
-    def _read_parts(self, name: str, folders: list[str]) -> DataFrame:
-        """One scan over parts; filters on the partition column prune folders."""
-        schema = T.StructType.fromJson(self.metadata(name)["schema"])
+        if "folders" in metadata:
+            return self._read_folders(name, metadata["schema"], metadata["folders"])
+        return self.spark.read.parquet(path)
+
+    def _read_folders(self, name: str, schema: dict, folders: dict[str, list[str] | None]) -> DataFrame:
+        """One scan over the given folders of a partitioned table; filters on the
+        partition column prune. A folder counts with the partitions listed for it,
+        or with all it has."""
+        fields = T.StructType.fromJson(schema)
         base = f"{self.table_path(name)}/parts"
-        rows = self.spark.read.schema(schema.add("part", "string")).option("basePath", base)
-        return rows.parquet(*[f"{base}/{f}" for f in folders]).drop("part")
+        paths = [p for f, inside in folders.items() for p in ([f"{base}/{f}"] if inside is None else [f"{base}/{f}/{d}" for d in inside])]
+        if not paths:
+            return self.spark.createDataFrame([], fields)
+        return self.spark.read.schema(fields.add("part", "string")).option("basePath", base).parquet(*paths).drop("part")
 
     def read_part(self, name: str, part: str) -> DataFrame:
-        """The rows that one :meth:`append` added."""
-        return self._read_parts(name, [self.metadata(name)["parts"][part]])
-
-    def _read_partitions(self, column: str, folders: dict[str, str]) -> DataFrame:
-        """Union of one scan per version folder over the partitions it holds;
-        each scan keeps partition pruning on ``column``."""
-        by_version: dict[str, list[str]] = {}
-        for value, version in sorted(folders.items()):
-            by_version.setdefault(version, []).append(f"{version}/{column}={value}")
-        frames = [
-            self.spark.read.option("basePath", version).parquet(*paths) for version, paths in by_version.items()
-        ]
-        if not frames:
-            raise FileNotFoundError("partitioned table has no partitions")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """The rows that one :meth:`append` added, without those replaced since."""
+        metadata = self.metadata(name)
+        folder = metadata["parts"][part]
+        return self._read_folders(name, metadata["schema"], {f: d for f, d in metadata["folders"].items() if f == folder})
+
+    def is_partitioned(self, name: str) -> bool:
+        return "folders" in self.metadata(name)
 
     def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> None:
         """Store several independent tables, submitting their jobs from a few
@@ -185,47 +179,68 @@ class TableStore:
         hash sums, computed in one aggregation per side. Returns the values that
         were rewritten. Partition values (days, say) are few, so the lists of
         values come to the driver."""
+        if not self.is_partitioned(name):
+            self.replace_partitions(df, name, column, None, sort_within, metadata)
+            return self._values(name, column)
         cols = [c for c in df.columns if c != column]
-        fingerprint = [
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))).alias("_h1"),
-            F.sum(F.hash(*cols).cast("long")).alias("_h2"),
-        ]
-        new_fp = df.groupBy(F.col(column).cast("string").alias("_v")).agg(*fingerprint)
-        old_layout = self.metadata(name).get("partitions") if self.exists(name) else None
-        if old_layout is None:
-            changed = [r["_v"] for r in new_fp.select("_v").collect()]
-            keep: dict[str, str] = {}
-            present = set(changed)
-        else:
-            old_fp = self.read(name).groupBy(F.col(column).cast("string").alias("_v")).agg(*fingerprint)
-            joined = new_fp.join(old_fp.select("_v", *[F.col(c).alias(f"o{c}") for c in ("_n", "_h1", "_h2")]),
-                                 "_v", "full_outer")
-            rows = joined.select(
-                "_v",
-                F.col("_n").isNotNull().alias("_present"),
-                ((F.col("_n").eqNullSafe(F.col("o_n")) & F.col("_h1").eqNullSafe(F.col("o_h1"))
-                  & F.col("_h2").eqNullSafe(F.col("o_h2")))).alias("_same"),
-            ).collect()
-            present = {r["_v"] for r in rows if r["_present"]}
-            changed = [r["_v"] for r in rows if r["_present"] and not r["_same"]]
-            keep = {v: f for v, f in old_layout["folders"].items() if v in present and v not in changed}
-        seq = 1 + max((int(v[1:].split("-")[0]) for v in self._list_dirs(self.table_path(name))
-                       if v.startswith(_VERSION_PREFIX)), default=0)
-        path = f"{self.table_path(name)}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
-        folders = dict(keep)
-        if changed:
+
+        def fingerprints(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(_folder_value(column).alias("value")).agg(F.struct(
+                F.count(F.lit(1)),
+                F.sum(F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))),
+                F.sum(F.hash(*cols).cast("long"))).alias("rows"))
+
+        new, old = fingerprints(df), fingerprints(self.read(name)).withColumnRenamed("rows", "before")
+        differ = new.join(old, "value", "full_outer").where(~F.col("rows").eqNullSafe(F.col("before")))
+        rows = differ.select("value", F.col("rows").isNotNull().alias("present")).collect()
+        self.replace_partitions(df, name, column, [r["value"] for r in rows], sort_within, metadata)
+        return sorted(r["value"] for r in rows if r["present"])
+
+    def replace_partitions(
+        self,
+        df: DataFrame,
+        name: str,
+        column: str,
+        values: Sequence | None,
+        sort_within: Sequence[str] = (),
+        metadata: dict | None = None,
+    ) -> None:
+        """Make the rows that ``df`` has for the partitions ``values`` (those whose text
+        needs no escaping in a path, such as days, or null) the only ones there; None in
+        place of the list replaces the whole table. Files of all other partitions stay
+        where they are."""
+        if values is not None:
+            values = [_NULL_FOLDER if v is None else str(v) for v in values]
+        current = self.metadata(name) if self.is_partitioned(name) else {}
+        folders = {} if values is None else self._folders_without(name, {f"{column}={v}" for v in values})
+        if values is None or values:
+            part = f"part=r-{uuid.uuid4().hex[:8]}"
+            rows = df if values is None else df.where(_folder_value(column).isin(values))
             # Rebalance rather than repartition: adaptive execution splits a day
             # that holds a large share of rows over several writers.
-            part = df.where(F.col(column).cast("string").isin(changed)).hint("rebalance", column)
-            part.sortWithinPartitions(column, *sort_within).write.mode("errorifexists").partitionBy(column).parquet(path)
-            folders.update({v: path for v in changed})
-        else:
-            self._fs.mkdirs(self._Path(path))
-        meta = dict(metadata or {})
-        meta["partitions"] = {"column": column, "folders": folders}
-        self._write_text(f"{path}/_COMMITTED", json.dumps(meta))
-        return sorted(changed)
+            rows = rows.hint("rebalance", column)
+            if sort_within:
+                rows = rows.sortWithinPartitions(column, *sort_within)
+            self._made_parts.add((name, part))
+            rows.write.partitionBy(column).parquet(f"{self.table_path(name)}/parts/{part}")
+            folders[part] = None
+        kept = {"parts": current["parts"]} if "parts" in current else {}
+        self._commit(name, {**(metadata or {}), **kept, "schema": df.schema.jsonValue(), "folders": folders})
+
+    def _folders_without(self, name: str, gone: set[str]) -> dict[str, list[str] | None]:
+        """The current folders of a partitioned table, less the partitions ``gone``."""
+        out: dict[str, list[str] | None] = {}
+        for folder, listed in self.metadata(name).get("folders", {}).items():
+            inside = self._list_dirs(f"{self.table_path(name)}/parts/{folder}") if listed is None else listed
+            left = [d for d in inside if d not in gone]
+            if left:
+                out[folder] = listed if len(left) == len(inside) else left
+        return out
+
+    def _values(self, name: str, column: str) -> list[str]:
+        base = f"{self.table_path(name)}/parts"
+        return sorted({d.removeprefix(f"{column}=") for f, inside in self.metadata(name)["folders"].items()
+                       for d in (self._list_dirs(f"{base}/{f}") if inside is None else inside)})
 
     def write(
         self,
@@ -238,9 +253,7 @@ class TableStore:
         """Store ``df`` as the next version of ``name`` and make it current only
         once every file is written. ``partition_by`` lays out one folder per value;
         ``sort_within`` orders rows inside each file."""
-        versions = self._list_dirs(self.table_path(name))
-        seq = 1 + max((int(v[1:].split("-")[0]) for v in versions if v.startswith(_VERSION_PREFIX)), default=0)
-        path = f"{self.table_path(name)}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
+        path = self._next_version(name)
         out = df
         if partition_by:
             # One shuffle by the partition columns so each date folder is written
@@ -255,6 +268,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._write_text(f"{path}/_COMMITTED", json.dumps(metadata or {}))
+        self._written.add(path)
         return path
 
     def _next_version(self, name: str) -> str:
@@ -262,6 +276,12 @@ class TableStore:
         seq = 1 + max((int(v[1:].split("-")[0]) for v in versions), default=0)
         return f"{self.table_path(name)}/{_VERSION_PREFIX}{seq:06d}-{uuid.uuid4().hex[:8]}"
 
+    def _commit(self, name: str, metadata: dict) -> None:
+        """Make a partitioned table's new list of folders current."""
+        version = self._next_version(name)
+        self._write_text(f"{version}/_COMMITTED", json.dumps(metadata))
+        self._written.add(version)
+
     def append(self, df: DataFrame, name: str, part: str, partition_by: str) -> bool:
         """Add ``df`` to ``name`` as the part named ``part``, in folders by
         ``partition_by``. Files of earlier parts stay as they are. A part that the
@@ -273,18 +293,37 @@ class TableStore:
         if part in parts:
             return False
         folder = f"part={part}-{uuid.uuid4().hex[:8]}"
+        self._made_parts.add((name, folder))
         df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{self.table_path(name)}/parts/{folder}")
-        version = self._next_version(name)
-        self._write_text(f"{version}/_COMMITTED", json.dumps({"parts": {**parts, part: folder}, "schema": df.schema.jsonValue()}))
-        self._written.add(version)
+        self._commit(name, {"parts": {**parts, part: folder}, "schema": df.schema.jsonValue(),
+                            "folders": {**metadata.get("folders", {}), folder: None}})
         return True
 
+    def superseded(self, name: str) -> list[str]:
+        """All paths under ``name`` that hold older rows or lists of folders, whoever
+        wrote them. Those of a stopped write are among them."""
+        base, current = self.table_path(name), self.current_path(name)
+        old = [f"{base}/{v}" for v in self._list_dirs(base) if v.startswith(_VERSION_PREFIX) and f"{base}/{v}" != current]
+        live = self.metadata(name).get("folders", {})
+        for folder in self._list_dirs(f"{base}/parts"):
+            path = f"{base}/parts/{folder}"
+            if folder not in live:
+                old.append(path)
+            elif live[folder] is not None:
+                old += [f"{path}/{d}" for d in self._list_dirs(path) if d not in live[folder]]
+        return old
+
     def drop_superseded(self, name: str) -> list[str]:
-        """Delete the versions of ``name`` that this store object wrote and that are
-        no longer current. Parts are never deleted."""
-        current = self.current_path(name)
-        old = sorted(v for v in self._written if v.startswith(f"{self.table_path(name)}/") and v != current)
-        for version in old:
-            self._fs.delete(self._Path(version), True)
-            self._written.discard(version)
+        """Delete what :meth:`superseded` lists, as far as this store object wrote it.
+        What earlier runs wrote is left to the storage's own retention."""
+        made = self._written | {f"{self.table_path(n)}/parts/{folder}" for n, folder in self._made_parts}
+        old = [p for p in self.superseded(name) if p in made or p.rpartition("/")[0] in made]
+        for path in old:
+            self._fs.delete(self._Path(path), True)
+        self._written -= set(old)
         return old
+
+
+def _folder_value(column: str) -> Column:
+    """A partition value as the name of its folder shows it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_FOLDER))

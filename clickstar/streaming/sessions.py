@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.plans import incremental
-from clickstar.schema import RAW_EVENT_SCHEMA
+from clickstar.schema import RAW_EVENT_SCHEMA, SESSION_COLUMNS
 from clickstar.sources.tables import TableStore
 from clickstar.streaming import history
 from clickstar.streaming.common import once_per_batch, run_to_end
@@ -37,4 +37,4 @@ def maintain_sessions(spark: SparkSession, source: DataFrame, store: TableStore,
         .start()
     )
     run_to_end(query)
-    return store.read(TARGET)
+    return store.read(TARGET).select(*SESSION_COLUMNS)

@@ -12,7 +12,8 @@ from clickstar.operators import engagement
 from clickstar.operators import engagement_sql as E
 from tests.conftest import assert_same_rows, duck_over
 
-NAMES = ["session_engagement", "scroll_depth", "exit_pages", "session_gap_histogram"]
+NAMES = ["session_engagement", "scroll_depth", "exit_pages", "session_gap_histogram",
+         "engaged_session_definition", "user_ltv_by_first_channel"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -115,6 +115,21 @@ def test_cursor_load_merges_by_id(spark, sf0001):
     _same(incremental.upsert(after, batch), after)
 
 
+def test_merge_leaves_files_of_other_dates_in_place(spark, sf0001):
+    store = _store(spark)
+    sessions = jobs.run_session_metrics(spark, sf0001)
+    incremental.store_sessions(sessions, store, "t")
+    before = set(store.read("t").inputFiles())
+    moved, changed = sessions.orderBy("date").limit(1), sessions.orderBy(F.desc("date")).limit(1)
+    last = changed.first()["date"]
+    batch = spark.createDataFrame(moved.withColumn("date", F.lit(last)).unionByName(changed.withColumn("total_events", F.lit(-1).cast("long"))).collect(), sessions.schema)
+    incremental.merge_sessions(batch, batch.select("ga_session_id"), store, "t")
+    _same(store.read("t").select(*sessions.columns), incremental.upsert(sessions, batch))
+    after = set(store.read("t").inputFiles())
+    gone = {f.rpartition("date=")[2].partition("/")[0] for f in before - after}
+    assert gone == {str(moved.first()["date"]), str(last)} and len(before & after) == len(before) - len(before - after) > 0
+
+
 def test_empty_target_gives_null_mark_and_loads_nothing(spark, sf0001):
     store = _store(spark)
     empty = marts.session_metrics(staging.attach_session_keys(_raw(spark, sf0001))).limit(0)
