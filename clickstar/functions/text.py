@@ -21,6 +21,16 @@ def double_text(x: Column) -> Column:
     (no exponent) and without a trailing '.0'. NaN and infinities keep Spark's
     spelling; null stays null."""
     s = x.cast("string")
+    # Some Java versions print a few doubles with 16 or 17 digits where fewer do.
+    best = s
+    for digits in (16, 15):
+        fewer = F.regexp_replace(F.format_string(f"%.{digits - 1}e", x.cast("double")), r"e\+?", "E")
+        best = F.when(fewer.try_cast("double") == x, fewer).otherwise(best)
+    return F.when(F.length(s) > 16, _plain(best)).otherwise(_plain(s))
+
+
+def _plain(s: Column) -> Column:
+    """A printed double without exponent and trailing '.0'."""
     sign = F.regexp_extract(s, _EXP_FORM, 1)
     lead = F.regexp_extract(s, _EXP_FORM, 2)
     frac = F.regexp_replace(F.regexp_extract(s, _EXP_FORM, 3), "0+$", "")

@@ -4,9 +4,8 @@ Each check returns its violations, and a check passes when there are none. The
 declared suite (:data:`DECLARED_SUITE`) is the project's 84 checks: not-null,
 unique, relationships to the dimensions, and non-negative measures. The report
 computes every not-null and non-negative count of a table in one aggregation
-pass, and every relationship count of a mart in one pass of left joins against
-the dimensions' distinct keys (small tables that adaptive execution broadcasts
-once their measured size allows it).
+pass. For relationships, it reduces a mart's foreign keys to their values in one
+pass before they meet the dimensions.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,16 +165,19 @@ def not_null_counts(table: str, df: DataFrame, columns: Sequence[str]) -> DataFr
 
 def relationship_counts(table: str, df: DataFrame, dims: Mapping[str, DataFrame],
                         rels: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Per foreign key: rows whose non-null value has no parent row. One left
-    join per key against the parent's distinct values, then one aggregation."""
-    joined = df.select(*{c for c, _, _ in rels})
-    flags = {}
-    for i, (col, dim, dcol) in enumerate(rels):
-        keys = dims[dim].select(F.col(dcol).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull()).distinct()
-        keys = keys.withColumn(f"_m{i}", F.lit(True))
-        joined = joined.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
-        flags[(col, "relationships")] = F.count_if(F.col(col).isNotNull() & F.col(f"_m{i}").isNull())
-    return _count_rows(table, joined, flags)
+    """Per foreign key: rows whose non-null value has no parent row. All keys are
+    reduced to their values and row counts in one pass, and those meet the parents'
+    values in one join, so no row of the table is moved."""
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("child"), F.lit(f"{dim}.{dcol}").alias("parent"), F.col(c).cast("string").alias("value"))
+        for c, dim, dcol in rels])).alias("key")).select("key.*")
+    counted = values.where(F.col("value").isNotNull()).groupBy("child", "parent", "value").agg(F.count(F.lit(1)).alias("rows"))
+    parents = reduce(DataFrame.union, [
+        dims[dim].select(F.lit(f"{dim}.{dcol}").alias("parent"), F.col(dcol).cast("string").alias("value"))
+        for dim, dcol in sorted({(dim, dcol) for _, dim, dcol in rels})])
+    orphans = counted.join(parents, ["parent", "value"], "left_anti")
+    return _count_rows(table, orphans, {
+        (c, "relationships"): F.coalesce(F.sum(F.when(F.col("child") == c, F.col("rows"))), F.lit(0)) for c, _, _ in rels})
 
 
 def check_not_null(tables: Mapping[str, DataFrame], table: str = "session_metrics",

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 import os
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -29,6 +31,14 @@ def test_double_text_is_plain_and_shortest(spark):
     ]
 
 
+def test_double_text_is_never_longer_than_needed(spark):
+    rng = random.Random(5)
+    values = [2e23, -2e23, 1e23, 9007199254740993.0, 0.012345678901234567, 1.7976931348623157e308]
+    values += [rng.choice([-1, 1]) * rng.randrange(1, 10 ** rng.randrange(1, 17)) * 10.0 ** rng.randrange(-25, 25) for _ in range(20_000)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", double_text(F.col("x"))).collect()
+    assert [r for r in rows if r[1] != f"{Decimal(repr(r[0])):f}".removesuffix(".0")] == []
+
+
 def test_json_string_escapes_quotes_backslashes_and_controls(spark):
     # Made-up strings exercising every escaping rule.
     texts = ['plain', 'say "hi"', 'back\\slash', 'tab\tnew\nline\x01', 'ünïcode ✓', None]
