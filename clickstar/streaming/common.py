@@ -5,21 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickstar.schema import RAW_EVENT_SCHEMA
 from clickstar.sources.tables import TableStore
 
 
-def stream_events(spark: SparkSession, folder: str, pattern: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export rows arriving as files in ``folder`` (optionally only names
-    matching ``pattern``), with the fixed nested schema."""
-    reader = spark.readStream.schema(RAW_EVENT_SCHEMA).format("parquet")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+def stream_files(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows arriving as Parquet files in ``folder`` or, with a ``pattern``, in the
+    tables of that name inside it, whether a table is one file or a folder of files."""
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # Braces make any name a glob; a stream takes a single file only from a glob.
+    return reader.load(f"{folder.rstrip('/')}/{{{pattern}}}" if pattern else folder)
+
+
+def stream_events(spark: SparkSession, folder: str, pattern: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Export rows arriving as files, as :func:`stream_files` finds them, with the
+    fixed nested schema."""
+    return stream_files(spark, folder, RAW_EVENT_SCHEMA, pattern, max_files_per_trigger)
 
 
 def committed_batch(store: TableStore, table: str) -> int:

@@ -86,3 +86,16 @@ def test_feed_stream_loads_every_line_once_across_restart(spark, odd):
     want_good, want_bad = parse_event_lines(spark.read.parquet(src))
     _same(good, flat_good_lines(want_good))
     _same(bad, want_bad)
+
+
+def _in_folders(spark, src: str, tables: list[str]) -> str:
+    """A copy of the tables in which each is a folder of several files."""
+    folder = _scratch()
+    for table in tables:
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_hourly_clients_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
+    folder = _in_folders(spark, sf0001, ["web_events"])
+    _same(jobs.run_stream_hourly_active_clients(spark, folder), jobs.run_stream_hourly_active_clients(spark, sf0001))
