@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickstar.sources.event_lines import flat_good_lines, parse_event_lines
-from clickstar.streaming.common import run_to_end
+from clickstar.streaming.common import run_to_end, stream_files
 
 FEED_SCHEMA = T.StructType(
     [
@@ -20,10 +20,7 @@ FEED_SCHEMA = T.StructType(
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(folder)
+    return stream_files(spark, folder, FEED_SCHEMA, pattern)
 
 
 def ingest(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str,
