@@ -104,3 +104,8 @@ def test_hourly_clients_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
 def test_feed_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
     folder = _in_folders(spark, sf0001, ["event_lines"])
     _same(jobs.run_stream_ingest_event_lines(spark, folder), jobs.run_ingest_event_lines(spark, sf0001))
+
+
+def test_page_view_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
+    folder = _in_folders(spark, sf0001, ["web_events"])
+    _same(jobs.run_stream_page_views(spark, folder), jobs.run_total_page_views(spark, sf0001))
