@@ -109,3 +109,9 @@ def test_feed_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
 def test_page_view_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
     folder = _in_folders(spark, sf0001, ["web_events"])
     _same(jobs.run_stream_page_views(spark, folder), jobs.run_total_page_views(spark, sf0001))
+
+
+def test_session_stream_reads_tables_stored_as_folders(spark, sf0001):
+    folder = _in_folders(spark, sf0001, ["web_events", "late_events"])
+    want = marts.session_metrics(jobs.both_deliveries(spark, sf0001))
+    _same(jobs.run_stream_session_metrics(spark, folder), want)
