@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.operators.splitting import distinct_rows
 from clickstar.schema import RAW_COLUMNS
 
 
 def deduplicate_events(*deliveries: DataFrame) -> DataFrame:
     """The distinct rows of the deliveries' union. Rows are the same when all 19
     columns are equal, nested values and entry order included, null equal to
-    null. Duplicates collapse map-side before the shuffle, so a heavily repeated
-    row costs no more than a distinct one."""
+    null. Only rows whose hash occurs more than once are shuffled and compared."""
     union = reduce(lambda a, b: a.unionByName(b), [d.select(*RAW_COLUMNS) for d in deliveries])
-    return union.distinct()
+    return distinct_rows(union)
 
 
 def late_rows(exported: DataFrame, later: DataFrame, last_exported_day: str) -> DataFrame:

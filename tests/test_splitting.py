@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clickstar.operators import splitting, staging
+from clickstar.operators import deliveries, splitting, staging
 from clickstar.schema import RAW_EVENT_SCHEMA
 
 
@@ -44,3 +44,12 @@ def test_events_that_agree_are_not_joined(spark):
     joined, settled = splitting.split_rows(raw, pair, staging._disputed_pairs(raw).select(pair))
     assert {r[0] for r in joined.select("event_timestamp").collect()} == {2, 3, 4}
     assert {r[0] for r in settled.select("event_timestamp").collect()} == {1, 5, 6, 7}
+
+
+def test_only_repeated_rows_are_compared(spark):
+    raw = _events(spark, ROWS)
+    assert splitting.distinct_rows(raw).count() == raw.distinct().count() == len(ROWS) - 1
+    late = _events(spark, [ROWS[0], ROWS[0], ("20240301", 9, "c", 1, 1), ("20240301", 9, "c", 1, 1)])
+    assert [r[0] for r in deliveries.late_rows(raw, late, "20240430").select("event_timestamp").collect()] == [9, 9]
+    plan = splitting.distinct_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
