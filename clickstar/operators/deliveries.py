@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.operators.splitting import distinct_rows
+from clickstar.operators.splitting import distinct_rows, rows_not_in
 from clickstar.schema import RAW_COLUMNS
 
 
@@ -24,9 +24,7 @@ def late_rows(exported: DataFrame, later: DataFrame, last_exported_day: str) ->
     equal no row of the daily export in all columns (nulls equal). Repeated late
     rows stay repeated."""
     candidates = later.where(F.col("event_date") <= F.lit(last_exported_day))
-    seen = exported.select(*RAW_COLUMNS).distinct()
-    cond = [candidates[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS]
-    return candidates.join(seen, cond, "left_anti")
+    return rows_not_in(candidates, exported.select(*RAW_COLUMNS), F.xxhash64(*RAW_COLUMNS))
 
 
 def late_arrivals(exported: DataFrame, later: DataFrame, last_exported_day: str = "20240430") -> DataFrame:
