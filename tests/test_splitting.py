@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clickstar.operators import deliveries, splitting, staging
+from clickstar.operators import deliveries, headline, splitting, staging
 from clickstar.schema import RAW_EVENT_SCHEMA
 
 
@@ -53,3 +53,10 @@ def test_only_repeated_rows_are_compared(spark):
     assert [r[0] for r in deliveries.late_rows(raw, late, "20240430").select("event_timestamp").collect()] == [9, 9]
     plan = splitting.distinct_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_coverage_compares_only_repeated_rows(spark):
+    raw = _events(spark, ROWS)
+    got = headline.session_table_coverage(raw)
+    assert got.agg(F.sum("events")).first()[0] == raw.distinct().count()
+    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
