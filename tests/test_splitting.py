@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clickstar import jobs
 from clickstar.operators import deliveries, headline, splitting, staging
+from clickstar.plans import build
 from clickstar.schema import RAW_EVENT_SCHEMA
 
 
@@ -60,3 +62,12 @@ def test_coverage_compares_only_repeated_rows(spark):
     got = headline.session_table_coverage(raw)
     assert got.agg(F.sum("events")).first()[0] == raw.distinct().count()
     assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_build_stores_the_keys_that_events_hold(spark):
+    raw = _events(spark, ROWS)
+    columns = ["event_timestamp", "user_pseudo_id", "ga_session_id", "ga_session_number"]
+    stored = build.store_keyed_events(raw, jobs.new_store(spark))
+    want = staging.attach_session_keys(raw)
+    assert sorted(map(str, stored.select(*columns).collect())) == sorted(map(str, want.select(*columns).collect()))
+    assert stored.schema["event_params"].dataType.elementType.names == ["key"]
