@@ -2,7 +2,8 @@
 
 Deliveries overlap: late exports repeat rows that were delivered before. Each
 stored row carries a hash of its columns, so a delivery is compared with hashes of
-its own days first, and only rows whose hash is already stored are compared whole.
+its own days first, and only rows whose hash is already stored, or occurs twice, are
+compared whole.
 """
 
 from __future__ import annotations
@@ -12,27 +13,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.operators.splitting import split_rows
 from clickstar.schema import RAW_COLUMNS
 from clickstar.sources.tables import TableStore
 
 EVENTS = "events"
-_PLACE = ["event_date", "row_hash"]
 
 
-def new_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``delivery`` that ``stored`` doesn't hold. Rows are the
-    same when all columns are equal, nested values included, null equal to null."""
-    rows = hashed(delivery)
-    days = [r[0] for r in delivery.select("event_date").distinct().collect()]  # one value a day
-    own_days = stored.where(F.col("event_date").isin([d for d in days if d is not None]) | F.col("event_date").isNull())
-    shared = own_days.select(*_PLACE).join(rows.select(*_PLACE), _PLACE, "left_semi").distinct()
-    held = own_days.join(shared, _PLACE, "left_semi")
-    return rows.join(held, [rows[c].eqNullSafe(held[c]) for c in ["row_hash", *RAW_COLUMNS]], "left_anti")
-
-
-def hashed(delivery: DataFrame) -> DataFrame:
-    """Distinct event rows with their ``row_hash``."""
-    return delivery.select(*RAW_COLUMNS).distinct().withColumn("row_hash", F.xxhash64(*RAW_COLUMNS))
+def new_rows(delivery: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``delivery``, with their ``row_hash``, that ``stored`` doesn't
+    hold. Rows are the same when all columns are equal, nested values included, null
+    equal to null."""
+    rows = delivery.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("row_hash"))
+    hashes = rows.select("row_hash")
+    if stored is not None:
+        days = [r[0] for r in delivery.select("event_date").distinct().collect()]  # one value a day
+        stored = stored.where(F.col("event_date").isin([d for d in days if d is not None]) | F.col("event_date").isNull())
+        hashes = hashes.unionByName(stored.select("row_hash"))
+    met = hashes.groupBy("row_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("row_hash")
+    several, single = split_rows(rows, F.col("row_hash"), met)
+    several = several.distinct()
+    if stored is not None:
+        held = split_rows(stored, F.col("row_hash"), met)[0]
+        several = several.join(held, [several[c].eqNullSafe(held[c]) for c in ["row_hash", *RAW_COLUMNS]], "left_anti")
+    return single.unionByName(several)
 
 
 def append_delivery(store: TableStore, delivery: DataFrame, name: str) -> bool:
@@ -41,7 +45,7 @@ def append_delivery(store: TableStore, delivery: DataFrame, name: str) -> bool:
     applied. Returns whether it was applied now."""
     if name in store.metadata(EVENTS).get("parts", {}):
         return False
-    rows = new_rows(delivery, store.read(EVENTS)) if store.exists(EVENTS) else hashed(delivery)
+    rows = new_rows(delivery, store.read(EVENTS) if store.exists(EVENTS) else None)
     store.append(rows, EVENTS, name, "event_date")
     store.drop_superseded(EVENTS)
     return True

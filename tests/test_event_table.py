@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar import jobs
-from clickstar.plans.event_table import EVENTS, append_deliveries, append_delivery
+from clickstar.plans.event_table import EVENTS, append_deliveries, append_delivery, new_rows
 from clickstar.schema import RAW_COLUMNS
 
 
@@ -42,3 +42,13 @@ def test_table_holds_each_distinct_row_once(spark, request, folder):
 def test_feed_is_appended_last(spark, odd):
     report = jobs.run_append_deliveries(spark, odd).groupBy("delivery").agg(F.sum("received"), F.sum("appended")).collect()
     assert {r["delivery"] for r in report} == {"web_events", "late_events", "event_lines"}
+
+
+def test_only_rows_that_may_be_stored_are_shuffled(spark, sf0001):
+    exported = jobs.export(spark, sf0001)
+    store = jobs.new_store(spark)
+    append_delivery(store, exported, "first")
+    for rows in (new_rows(exported), new_rows(jobs.late_delivery(spark, sf0001), store.read(EVENTS))):
+        plan = rows._jdf.queryExecution().optimizedPlan()
+        assert plan.nodeName() == "Union" and "LeftAnti" in plan.children().apply(0).toString()
+        assert "Aggregate [event_date" not in plan.children().apply(0).toString()
