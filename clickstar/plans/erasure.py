@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.operators.splitting import split_rows
 from clickstar.plans.build import TABLES, full_build
 from clickstar.plans.event_table import EVENTS
 from clickstar.sources.tables import TableStore
@@ -22,14 +23,17 @@ REPORT = "erasure_report"
 def marked(events: DataFrame, requests: DataFrame) -> DataFrame:
     """``events`` with ``erased``: whether a login in ``requests`` (``user_id``)
     makes the row go. Rows join by their client, or by their login where they have no
-    client; rows with neither join nothing, so nulls don't meet in one task."""
+    client; rows with neither join nothing, so nulls don't meet in one task. Nor do rows
+    whose client surely has no such login: most events stay where they are."""
     asked = requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     client, login = F.col("user_pseudo_id"), F.col("user_id")
-    used = events.where(client.isNotNull()).select("user_id", "user_pseudo_id").join(asked, "user_id", "left_semi")
-    yes = F.lit(True).alias("found")
-    by_client = events.where(client.isNotNull()).join(used.select("user_pseudo_id").distinct().select("*", yes), "user_pseudo_id", "left")
+    named = events.where(client.isNotNull())
+    used = named.select("user_id", "user_pseudo_id").join(asked, "user_id", "left_semi").select("user_pseudo_id").distinct()
+    maybe, others = split_rows(named, F.xxhash64(client), used.select(F.xxhash64(client)))
+    yes, no = F.lit(True).alias("found"), F.lit(False).alias("found")
+    by_client = maybe.join(used.select("*", yes), "user_pseudo_id", "left")
     by_login = events.where(client.isNull() & login.isNotNull()).join(asked.select("*", yes), "user_id", "left")
-    neither = events.where(client.isNull() & login.isNull()).withColumn("found", F.lit(False))
+    neither = others.unionByName(events.where(client.isNull() & login.isNull())).select("*", no)
     columns = [*events.columns, F.coalesce("found", F.lit(False)).alias("erased")]
     return by_client.select(*columns).unionByName(by_login.select(*columns)).unionByName(neither.select(*columns))
 
@@ -52,7 +56,7 @@ def erase_users(store: TableStore, requests: DataFrame) -> DataFrame:
     report = store.read(REPORT)
     touched = [r[0] for r in report.where("events_erased > 0").select("event_date").collect()]  # one value a day
     if touched:
-        store.replace_partitions(marked(events, requests).where("not erased").drop("erased"), EVENTS, "event_date", touched)
+        store.replace_partitions(marked(events, requests).where("not erased").drop("erased"), EVENTS, "event_date", touched, in_place=True)
     full_build(store.read(EVENTS), store)
     for name in (EVENTS, *DERIVED):
         store.drop_superseded(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickstar import jobs
 from clickstar.plans.build import TABLES, full_build
-from clickstar.plans.erasure import erase_users, left_behind
+from clickstar.plans.erasure import erase_users, left_behind, marked
 from clickstar.plans.event_table import EVENTS
 from clickstar.schema import RAW_COLUMNS
 from clickstar.sources.tables import TableStore
@@ -76,3 +76,11 @@ def test_versions_of_other_runs_are_listed_not_deleted(spark):
     old = later.superseded("t")
     assert len(old) == 3 and sorted(first.drop_superseded("t")) == sorted(old)
     assert sorted(r["n"] for r in later.read("t").collect()) == [2, 11, 13]
+
+
+def test_events_of_other_clients_are_not_joined(spark):
+    # Clients and logins are made up for the test.
+    events = spark.createDataFrame([("u1", "a"), (None, "a"), ("u2", "b"), ("u1", None), (None, None)], "user_id string, user_pseudo_id string")
+    found = marked(events, spark.createDataFrame([("u1",)], "user_id string"))
+    assert sorted(map(str, found.where("erased").drop("erased").collect())) == sorted(map(str, events.where("user_id = 'u1' or user_pseudo_id = 'a'").collect()))
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
