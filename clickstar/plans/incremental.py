@@ -73,18 +73,21 @@ def store_sessions(sessions: DataFrame, store: TableStore, target: str, metadata
     store.replace_partitions(sessions.select(*SESSION_COLUMNS), target, "date", None, metadata=metadata)
 
 
-def merge_sessions(batch: DataFrame, ids: DataFrame, store: TableStore, target: str, metadata: dict | None = None) -> None:
+def merge_sessions(batch: DataFrame, ids: DataFrame, store: TableStore, target: str, metadata: dict | None = None) -> int | None:
     """Take the sessions ``ids`` out of the target and put ``batch`` in. Only the
     dates that lose or gain a session are read whole and written; the files of all
-    other dates stay. ``batch`` and ``ids`` are read twice, so pass stored tables."""
+    other dates stay. ``batch`` and ``ids`` are read twice, so pass stored tables.
+    Returns the batch's own high-water mark."""
     existing = store.read(target)
     if not store.is_partitioned(target):
         store_sessions(existing.join(ids, "ga_session_id", "left_anti").unionByName(batch), store, target, metadata)
-        return
-    leaving = existing.select("ga_session_id", "date").join(ids, "ga_session_id", "left_semi").select("date")
-    dates = [r[0] for r in leaving.union(batch.select("date")).distinct().collect()]  # days, so few
+        return high_water_mark(batch)
+    leaving = existing.select("ga_session_id", "date").join(ids, "ga_session_id", "left_semi").select("date", F.lit(None).cast("long"))
+    ends = leaving.union(batch.select("date", F.unix_micros("session_end"))).toDF("date", "end")
+    marks = {r[0]: r[1] for r in ends.groupBy("date").agg(F.max("end")).collect()}  # days, so few
     merged = existing.join(ids, "ga_session_id", "left_anti").unionByName(batch).select(*SESSION_COLUMNS)
-    store.replace_partitions(merged, target, "date", dates, metadata=metadata)
+    store.replace_partitions(merged, target, "date", list(marks), metadata=metadata)
+    return max((m for m in marks.values() if m is not None), default=None)
 
 
 def load_sessions(raw: DataFrame, store: TableStore, target: str = TARGET, metadata: dict | None = None) -> DataFrame:
@@ -100,22 +103,44 @@ def load_sessions(raw: DataFrame, store: TableStore, target: str = TARGET, metad
     return store.read(target).select(*SESSION_COLUMNS)
 
 
+def dated_session_rows(raw: DataFrame) -> DataFrame:
+    """The rows that session figures count, with their session keys, and the
+    ``shard`` from which on they count: the later of the event's exported day and
+    that of the rows its keys come from."""
+    keys = staging.session_key_pivot(raw).where("user_pseudo_id is not null and ga_session_id is not null")
+    rows = marts.traffic_rows(raw, "event_date").join(
+        keys.withColumnRenamed("event_date", "_keys_date"), ["event_timestamp", "user_pseudo_id"])
+    return rows.withColumn("shard", F.greatest("event_date", "_keys_date")).drop("event_date", "_keys_date")
+
+
 def restart_session_load(raw: DataFrame, store: TableStore, target: str = TARGET) -> DataFrame:
     """Load sessions one daily shard at a time, committing the target after
     each with the shard it covers. A restarted load reads the last committed
     shard and continues with the next one; a shard whose write did not complete
-    left no current version and is redone."""
+    left no current version and is redone.
+
+    The export is read once: its rows are stored by shard, and each load reads the
+    shards that have rows past the mark. The mark never falls, so a restarted load
+    stores only rows past the one it finds."""
     shards = [r[0] for r in raw.select("event_date").distinct().orderBy("event_date").collect()]
-    done = store.metadata(target).get("shard") if store.exists(target) else None
+    begun = store.exists(target)
+    done = store.metadata(target).get("shard") if begun else None
+    mark = high_water_mark(store.read(target)) if begun else None
+    store.replace_partitions(dated_session_rows(past_mark(raw, mark) if begun else raw), f"{target}_rows", "shard", None)
+    rows = store.read(f"{target}_rows")
+    newest = {r[0]: r[1] for r in rows.groupBy("shard").agg(F.max("event_timestamp")).collect()}  # days, so few
     for shard in shards:
         if done is not None and shard <= done:
             continue
-        upto = raw.where(F.col("event_date") <= F.lit(shard))
-        if not store.exists(target):
-            first = raw.where(F.col("event_date") == F.lit(shard))
-            store_sessions(marts.session_metrics(first), store, target, {"shard": shard})
-        else:
-            load_sessions(upto, store, target, metadata={"shard": shard})
+        if not begun:
+            store_sessions(marts.sessions_of(rows.where(F.col("shard") == F.lit(shard))), store, target, {"shard": shard})
+            mark, begun = high_water_mark(store.read(target)), True
+            continue
+        read = [s for s, last in newest.items() if mark is not None and s <= shard and last > mark]
+        batch = marts.sessions_of(past_mark(rows.where(F.col("shard").isin(read)), mark)).persist()
+        newer = merge_sessions(batch, batch.select("ga_session_id"), store, target, {"shard": shard})
+        mark = mark if newer is None else newer
+        batch.unpersist()
     return store.read(target).select(*SESSION_COLUMNS)
 
 

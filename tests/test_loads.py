@@ -149,6 +149,42 @@ def test_restarted_shard_load_ends_with_the_same_target(spark, sf0001):
     _same(resumed, straight)
 
 
+def test_shard_load_equals_a_cursor_load_up_to_each_shard(spark, sf0001):
+    raw = _raw(spark, sf0001).where(F.col("event_date") <= "20240303")
+    # Made up for the test: a third of the events comes again under the next exported day,
+    # and some of their first copies lack the session keys.
+    again = F.xxhash64("event_timestamp") % 3 == 0
+    bare = F.when(again & (F.xxhash64("user_pseudo_id") % 2 == 0), F.filter("event_params", lambda p: ~p["key"].startswith("ga_session")))
+    raw = raw.withColumn("event_params", F.coalesce(bare, "event_params")).unionByName(
+        raw.where(again).withColumn("event_date", (F.col("event_date").cast("int") + 1).cast("string")))
+    store = _store(spark)
+    days = [r[0] for r in raw.select("event_date").distinct().orderBy("event_date").collect()]
+    assert len(days) > 2
+    incremental.load_sessions(raw.where(F.col("event_date") == days[0]), store)
+    for day in days[1:]:
+        expected = incremental.load_sessions(raw.where(F.col("event_date") <= day), store)
+    _same(incremental.restart_session_load(raw, _store(spark)), expected)
+
+
+def test_shard_load_reads_the_export_only_before_the_first_merge(spark, sf0001, monkeypatch):
+    raw = _raw(spark, sf0001).where(F.col("event_date") <= "20240305")
+    read, merge, at_merge = spark.sparkContext.accumulator(0), incremental.merge_sessions, []
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    def noted(*args):
+        at_merge.append(read.value)
+        return merge(*args)
+
+    monkeypatch.setattr(incremental, "merge_sessions", noted)
+    incremental.restart_session_load(raw.where(counted("event_name")), _store(spark))
+    assert len(at_merge) > 2
+    assert 0 < at_merge[0] == read.value
+
+
 def test_partitioned_table_prunes_dates(spark, sf0001):
     sessions = jobs.run_session_metrics(spark, sf0001)
     stored = incremental.write_partitioned_sessions(sessions, _store(spark))
