@@ -1,9 +1,10 @@
 """Removing lines that repeat an earlier line of the corpus.
 
 An exact set-similarity join over lines. A line's tokens are its five-word
-shingles, ordered by rarity; similar lines must share a few of their rarest
-tokens, the more the longer they are, at positions and with lengths that still
-allow the similarity. Lines with equal tokens are joined once, as one line.
+shingles in one order for all lines; similar lines must share a few of their
+first tokens, the more the longer they are, at positions and with lengths that
+still allow the similarity. The order is that of hashes, and that of rarity for
+lines with common tokens. Lines with equal tokens are joined once, as one line.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.storage import stored
+from clickstar.llm.storage import discard, stored
 from clickstar.llm.text_stats import let
 
 SIMILARITY = 75
 WIDTH = 5
-LEVELS = 1 << 14
-#: Similar lines must share one rare token more for each so many that they have.
+LEVELS = 1 << 16
+#: Similar lines must share one early token more for each so many that they have.
 TOKENS_PER_MATCH = 16
+#: Lines that share a token are compared pair by pair if no more lines have it.
+FEW = 32
 #: White space that separates words, other than a plain space and a line's end.
 _OTHER_SPACE = r"[\t\x0B\f\r]"
 
@@ -42,63 +45,48 @@ def line_shingles(line: Column) -> Column:
     return F.array_distinct(let(F.transform(words, lambda w: F.xxhash64(w)), runs))
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, shingles`` for each line; ``at`` counts a document's lines
-    from 0."""
-    lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
-    return lines.select("doc_id", "at", line_shingles(F.col("line")).alias("shingles"))
-
-
-def shingle_levels(docs: DataFrame) -> list[int]:
-    """How frequent shingles are, by hash bucket, on a logarithmic scale up to 127.
-    Rare shingles share a low level; one in very many lines lifts its bucket."""
-    shingles = numbered_lines(docs).select(F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy(F.col("shingle").bitwiseAND(LEVELS - 1).alias("bucket")).count().collect()
-    levels = [0] * LEVELS
-    for r in counts:
-        levels[r["bucket"]] = min(127, round(3 * math.log2(r["count"] + 1)))
-    return levels
-
-
-def by_rarity(shingles: Column, levels: list[int]) -> Column:
-    """A line's tokens, rarest first: shingle hashes led by their level."""
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
-
-    def token(shingle: Column) -> Column:
-        level = F.coalesce(F.get(table, shingle.bitwiseAND(LEVELS - 1).cast("int")), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(shingle, 8))
-
-    return F.sort_array(F.transform(shingles, token))
-
-
 def keyed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, same, n, prefix`` for each line: its number, a key that lines
-    with equal tokens share, how many tokens it has (0 under five words), and the
-    rarest of them, as many as leave too few others for a similar line."""
-    tokens = numbered_lines(docs).select("doc_id", "at", by_rarity(F.col("shingles"), shingle_levels(docs)).alias("tokens"))
+    """``doc_id, at, same, n, prefix`` for each line: its number from 0, a key that
+    lines with equal tokens share, how many tokens it has (0 under five words), and
+    the first of them, as many as leave too few others for a similar line."""
+    # An outer explode: the plain one tests its array first, which makes it twice.
+    lines = docs.select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("at", "line"))
+    tokens = lines.select("doc_id", "at", F.sort_array(line_shingles(F.col("line"))).alias("tokens"))
     n = F.size("tokens")
-    return tokens.select(
-        "doc_id", "at", F.struct(F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b")).alias("same"),
-        n.alias("n"), F.slice("tokens", 1, n - F.ceil(n * SIMILARITY / 100).cast("int") + _matches(n)).alias("prefix"))
+    return tokens.select("doc_id", "at", _key("tokens").alias("same"), n.alias("n"), F.slice("tokens", 1, _prefix_size(n)).alias("prefix"))
+
+
+def _key(tokens: str) -> Column:
+    return F.struct(F.xxhash64(tokens).alias("a"), F.xxhash64(F.lit(1), tokens).alias("b"))
 
 
 def _matches(n: Column) -> Column:
-    """How many rare tokens a line of ``n`` tokens must share with a similar one."""
+    """How many tokens a line of ``n`` tokens must share early with a similar one."""
     return F.floor(n / TOKENS_PER_MATCH).cast("int") + 1
 
 
-def line_tokens(docs: DataFrame) -> DataFrame:
-    """``line`` and all its ``tokens``, for documents with a list of ``wanted``
-    lines (``at``, ``line``)."""
-    lines = docs.select("wanted", lines_of(F.col("text")).alias("lines"))
-    picked = lines.select(F.explode(F.transform(
-        "wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["at"]).alias("body")))).alias("one"))
-    return picked.select("one.line", line_shingles(F.col("one.body")).alias("tokens"))
+def _prefix_size(n: Column) -> Column:
+    """Similar lines share ``_matches`` tokens among so many first ones of each."""
+    return n - F.ceil(n * SIMILARITY / 100).cast("int") + _matches(n)
+
+
+def line_tokens(lines: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """``line, first, tokens``: all tokens of some ``lines``, made again from the
+    documents that hold them."""
+    wanted = distinct.join(lines, "line", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("line", "first", "same")).alias("wanted"))
+    # Texts stream past the lists of wanted lines and are not sorted.
+    bodies = docs.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", "wanted", lines_of(F.col("text")).alias("lines"))
+    picked = bodies.select("doc_id", F.explode_outer(F.transform(
+        "wanted", lambda w: F.struct(w.alias("of"), F.get("lines", w["first"]["at"]).alias("body")))).alias("one"))
+    tokens = picked.select("doc_id", "one.of.*", F.sort_array(line_shingles(F.col("one.body"))).alias("tokens"))
+    # Rows that repeat a document's id may hold other lines at the same place.
+    return tokens.where(_key("tokens") == F.col("same")).dropDuplicates(["doc_id", "line"]).select("line", "first", "tokens")
 
 
 def _candidates(met: DataFrame) -> DataFrame:
-    """Pairs ``line, earlier`` that may be similar, from places where both have a
-    token: ``line, n, position, earlier, m, q``.
+    """Pairs ``line, other`` that may be similar, from places where both have a
+    token: ``line, n, position, other, m, q``.
 
     Similar lines have close lengths and share at least ``needed`` tokens. The
     first ``k`` of those lie early enough in both lines for all others to follow;
@@ -107,54 +95,101 @@ def _candidates(met: DataFrame) -> DataFrame:
     k = _matches(F.least("n", "m"))
     early = F.least(F.col("n") - F.col("position"), F.col("m") - F.col("q")) + k > needed
     close = 100 * F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
-    return met.where(close & early).groupBy("line", "earlier").agg(F.count(F.lit(1)).alias("shared"), F.first(k).alias("k")).where(
-        "shared >= k").select("line", "earlier")
-
-
-def _similar(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``line`` of each pair (``line``, ``earlier``) that is truly similar.
-    Tokens are made again for the documents in question only."""
-    pairs = stored(pairs, "line-pairs")
-    ends = pairs.select("line").union(pairs.select("earlier")).distinct()
-    places = stored(distinct.join(ends, "line", "left_semi").select("line", "first.doc_id", "first.at"), "line-places")
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "line")).alias("wanted"))
-    tokens = stored(line_tokens(docs.join(wanted, "doc_id")).dropDuplicates(["line"]), "line-tokens")
-    both = pairs.join(tokens, "line").join(tokens.toDF("earlier", "others"), "earlier")
+    return met.where(close & early).groupBy("line", "other").agg(F.count(F.lit(1)).alias("shared"), F.min(k).alias("k")).where(
+        "shared >= k").select("line", "other")
+
+
+def _others(lists: DataFrame) -> DataFrame:
+    names = {"line": "other", "n": "m", "position": "q", "first": "before"}
+    return lists.withColumnsRenamed(names)
+
+
+def _repeats(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The later ``line`` of each pair (``line``, ``other``) that is truly similar."""
+    both = pairs.join(tokens, "line").join(tokens.toDF("other", "before", "others"), "other")
     shared = F.size(F.array_intersect("tokens", "others"))
-    return both.where(100 * shared >= SIMILARITY * (F.size("tokens") + F.size("others") - shared)).select("line").distinct()
+    similar = both.where(100 * shared >= SIMILARITY * (F.size("tokens") + F.size("others") - shared))
+    return similar.select(F.when(F.col("before") < F.col("first"), F.col("line")).otherwise(F.col("other")).alias("line")).distinct()
 
 
-def repeating_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``line`` of each row of ``distinct`` that is similar to an earlier one.
+def token_levels(tokens: DataFrame) -> list[int]:
+    """How frequent tokens are, by hash bucket, on a logarithmic scale up to 127.
+    Rare tokens share a low level; one in very many lines lifts its bucket."""
+    counts = tokens.select(F.explode("tokens").alias("token")).groupBy(F.col("token").bitwiseAND(LEVELS - 1).alias("bucket")).count()
+    levels = [0] * LEVELS
+    for r in counts.collect():
+        levels[r["bucket"]] = min(127, round(3 * math.log2(r["count"] + 1)))
+    return levels
+
+
+def lists_by_rarity(tokens: DataFrame) -> DataFrame:
+    """``line, first, n, position, token`` for the rarest tokens of each line, by
+    how frequent they are in these lines."""
+    table = F.split(F.lit(",".join(map(str, token_levels(tokens)))), ",").cast("array<long>")
+
+    def led_by_level(token: Column) -> Column:
+        level = F.get(table, token.bitwiseAND(LEVELS - 1).cast("int"))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
-    Each line first meets only the earliest line of each of its token's lists,
+    n = F.size("tokens")
+    rarest = F.slice(F.sort_array(F.transform("tokens", led_by_level)), 1, _prefix_size(n))
+    return tokens.select("line", "first", n.alias("n"), F.posexplode_outer(rarest).alias("position", "token"))
+
+
+def repeats_among(tokens: DataFrame) -> DataFrame:
+    """The ``line`` of each row of ``tokens`` that is similar to an earlier one.
+
+    Each line first meets only the earliest line of each of its tokens' lists,
     which settles most copies, however many there are. What is left then meets
     all earlier lines of its lists."""
-    tokens = distinct.select("line", "first", "n", F.posexplode("prefix").alias("position", "token"))
-    shared = stored(tokens.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
-    lists = stored(tokens.join(shared, "token"), "token-lists")
-    heads = stored(lists.groupBy("token").agg(F.min(F.struct("first", "line", "n", "position")).alias("head")), "list-heads")
-    met = lists.join(heads, "token").where("line != head.line").select(
-        "line", "n", "position", F.col("head.line").alias("earlier"), F.col("head.n").alias("m"), F.col("head.position").alias("q"))
-    settled = stored(_similar(_candidates(met), distinct, docs), "settled-lines")
-    others = lists.select("token", F.col("first").alias("before"), F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("position").alias("q"))
-    open_ = lists.join(settled, "line", "left_anti")
-    met = open_.join(others, "token").where(F.col("before") < F.col("first"))
-    return settled.union(_similar(_candidates(met), distinct, docs)).distinct()
+    lists = stored(lists_by_rarity(tokens), "rare-token-lists")
+    heads = lists.groupBy("token").agg(F.min(F.struct("first", "line", "n", "position")).alias("head")).select("token", "head.*")
+    met = lists.join(_others(heads), "token").where("line != other")
+    settled = stored(_repeats(_candidates(met), tokens), "settled-lines")
+    met = lists.join(settled, "line", "left_anti").join(_others(lists), "token").where(F.col("before") < F.col("first"))
+    found = stored(settled.union(_repeats(_candidates(met), tokens)), "lines-among-common")
+    discard(lists, settled)
+    return found
+
+
+def repeating_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``line`` of each row of ``distinct`` that is similar to an earlier one.
+
+    Tokens are in the order of their hashes, so no count of all tokens is needed.
+    Lines that share a token of few lines are compared directly. Those with a
+    common token are compared among themselves, by their rarest tokens: two
+    similar lines with a common token in both prefixes are both among them."""
+    tokens = distinct.select("line", "n", F.posexplode("prefix").alias("position", "token"))
+    shared = stored(tokens.groupBy("token").count().where("count > 1"), "shared-tokens")
+    lists = stored(tokens.join(shared.hint("shuffle_hash"), "token"), "token-lists")
+    few = lists.where(F.col("count") <= FEW).drop("count")
+    pairs = stored(_candidates(few.join(_others(few), "token").where("line < other")), "line-pairs")
+    common = stored(lists.where(F.col("count") > FEW).select("line").distinct(), "common-lines")
+    discard(shared, lists)
+    ends = pairs.select("line").union(pairs.select("other")).union(common).distinct()
+    whole = stored(line_tokens(ends, distinct, docs), "line-tokens")
+    among = repeats_among(whole.join(common, "line", "left_semi"))
+    found = stored(_repeats(pairs, whole).union(among).distinct(), "repeating-lines")
+    discard(pairs, common, whole, among)
+    return found
 
 
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     """``doc_id, removed``: the numbers of the lines to remove, for each document
     that has any."""
     # Filtered when stored: a filter pushed below would make all tokens twice.
-    keyed = stored(keyed_lines(docs), "keyed-lines").where("n > 0")
-    distinct = stored(keyed.groupBy("same").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
-        .withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
-    gone = repeating_lines(distinct, docs).withColumn("gone", F.lit(True))
-    fate = stored(distinct.join(gone, "line", "left").select("same", "first", F.coalesce("gone", F.lit(False)).alias("gone")), "line-fates")
-    later = keyed.select("doc_id", "at", "same").join(fate, "same").where(F.col("gone") | (F.struct("doc_id", "at") != F.col("first")))
-    return later.groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    keyed = stored(keyed_lines(docs), "keyed-lines")
+    distinct = stored(keyed.where("n > 0").groupBy("same").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("n").alias("n"),
+        F.any_value("prefix").alias("prefix")).withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
+    places = stored(keyed.where("n > 0").select("doc_id", "at", "same"), "line-places")
+    discard(keyed)
+    gone = repeating_lines(distinct, docs)
+    fate = distinct.join(gone.withColumn("gone", F.lit(True)), "line", "left").where("gone or copies > 1").select("same", "first", "gone")
+    later = places.join(fate.hint("shuffle_hash"), "same").where(F.col("gone").isNotNull() | (F.struct("doc_id", "at") != F.col("first")))
+    removed = stored(later.groupBy("doc_id").agg(F.collect_set("at").alias("removed")), "removed-lines")
+    discard(distinct, places, gone)
+    return removed
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -168,9 +203,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     stays null.
     """
     named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    removed = stored(repeated_line_numbers(named), "removed-lines")
+    removed = repeated_line_numbers(named)
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"))
-    both = whole.join(removed.select(F.col("doc_id").alias("id"), "removed"), "id", "left")
+    both = whole.join(removed.select(F.col("doc_id").alias("id"), "removed").hint("shuffle_hash"), "id", "left")
     stay = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed", i))
     return both.select("row", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(stay, "\n")).alias("new_text"),
                        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

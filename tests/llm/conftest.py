@@ -1,7 +1,12 @@
 """Small document tables with the odd rows that every operator must survive."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 
+from clickstar.sources.tables import shared_root
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("row", "count", "target", "copies", "threshold", "source_size", "removed_lines", "n_removed", "new_text", "id", "links")
 
@@ -16,3 +21,18 @@ def docs_of(spark):
         return spark.createDataFrame(full, SCHEMA).selectExpr("*", *[f"'x' as {c}" for c in CLASHING])
 
     return make
+
+
+@pytest.fixture
+def new_tables(spark):
+    """A context that lists the names of tables which were stored inside it and
+    are still there at its end."""
+
+    @contextmanager
+    def watch():
+        folder = Path(shared_root(spark).removeprefix("file:")).parent
+        before, names = set(folder.glob("*")), []
+        yield names
+        names += sorted(p.name.rpartition("-")[0] for p in set(folder.glob("*")) - before)
+
+    return watch

@@ -50,3 +50,21 @@ def test_documents_without_words_left_go(docs_of):
     assert rows == [(0, line), (1, line + "\nown"), (1, line + "\nown"), (4, "short")]
     assert out.where("doc_id = 3").count() == 1
     assert without_repeated_lines(docs_of([])).count() == 0
+
+
+def test_lines_with_a_common_phrase(docs_of):
+    """More lines share a phrase than are compared pair by pair."""
+    rng = random.Random(8)
+    pool = [f"w{i}" for i in range(300)]
+    phrase = " ".join(rng.choices(pool, k=12))
+    own = [" ".join(rng.choices(pool, k=rng.choice([2, 4, 20]))) for _ in range(90)]
+    rows = [(d, f"{phrase} {rng.choice(own)}" + rng.choice(["", " more"])) for d in range(160)]
+    got = without_repeated_lines(docs_of(rows)).collect()
+    assert {r["row"]["doc_id"]: r["new_text"] for r in got} == brute(rows)
+    assert 0 < sum(r["n_removed"] for r in got) < len(rows)
+
+
+def test_only_the_list_of_removed_lines_stays_stored(docs_of, new_tables):
+    with new_tables() as names:
+        assert without_repeated_lines(docs_of([(1, "one two three four five six"), (2, "one two three four five six")])).count() == 2
+    assert names == ["removed-lines"]
