@@ -40,7 +40,9 @@ def test_stages_take_effect_one_after_another(docs_of, spark, tmp_path):
     assert [d for d, t in ids.items() if t[-len(shared) - 1:-1] == shared] == [20]
 
 
-def test_empty_tables(docs_of, spark, tmp_path):
+def test_empty_tables(docs_of, spark, tmp_path, new_tables):
     docs_of([]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    with new_tables() as names:
+        assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert [n for n in names if n.startswith("pipeline-")] == ["pipeline-packing"]
